@@ -42,4 +42,8 @@ class Feed:
 
     @cached_property
     def usable(self) -> DataFrame:
-        return usable_polls(self.polls, self.prices, self.stations)
+        # Existence of element rows only needs the poll id: read that one
+        # column from the raw tables (copies do not change existence).
+        raw_prices = tables.read_table(self.spark, self.data_dir, "price_records").select("poll_id")
+        raw_stations = tables.read_table(self.spark, self.data_dir, "station_records").select("poll_id")
+        return usable_polls(self.polls, raw_prices, raw_stations)

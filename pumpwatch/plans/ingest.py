@@ -20,6 +20,7 @@ from ..operators.enrich import join_records
 from ..operators.polls import classify_polls, delta_polls_after, newest_full_polls
 from ..schemas import STATION
 from ..session import scratch_path
+from ..sources import tables
 from .feed import Feed
 
 
@@ -201,9 +202,12 @@ def extract_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct station codes of both tables, kept as exact text (leading zeros and spaces survive)."""
-    spark_read = Feed(spark, data_dir)
-    p = spark_read.prices.select(F.lit("price").alias("side"), F.col("stationcode").cast("string").alias("code"))
-    s = spark_read.stations.select(F.lit("station").alias("side"), F.col("code").cast("string").alias("code"))
+    p = tables.read_table(spark, data_dir, "price_records").select(
+        F.lit("price").alias("side"), F.col("stationcode").cast("string").alias("code")
+    )
+    s = tables.read_table(spark, data_dir, "station_records").select(
+        F.lit("station").alias("side"), F.col("code").cast("string").alias("code")
+    )
     return p.unionByName(s).where(F.col("code").isNotNull()).distinct()
 
 
@@ -259,8 +263,12 @@ def orphan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = feed.prices.where(F.col("stationcode").isNotNull()).join(
         feed.readable.select("poll_id", "feed"), "poll_id"
     )
-    codes = feed.stations.select(F.col("poll_id"), F.col("code").alias("stationcode")).where(
-        F.col("stationcode").isNotNull()
+    # Existence of a station code needs two columns; copies do not matter, so
+    # read them from the raw table and let the scan prune everything else.
+    codes = (
+        tables.read_table(spark, data_dir, "station_records")
+        .select(F.col("poll_id"), F.col("code").alias("stationcode"))
+        .where(F.col("stationcode").isNotNull())
     )
     return prices.join(codes, ["poll_id", "stationcode"], "left_anti").select(
         "feed", "poll_id", "seq", "stationcode", "fueltype"

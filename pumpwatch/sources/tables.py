@@ -30,12 +30,12 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price rows with retried copies removed: one row per ``(poll_id, seq)``."""
-    return read_table(spark, data_dir, "price_records").dropDuplicates(["poll_id", "seq"])
+    return read_table(spark, data_dir, "price_records").distinct()
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station rows with retried copies removed: one row per ``(poll_id, seq)``."""
-    return read_table(spark, data_dir, "station_records").dropDuplicates(["poll_id", "seq"])
+    return read_table(spark, data_dir, "station_records").distinct()
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that agree on ``(topic, batch_id, msg_seq)`` are identical copies.
     """
-    return read_table(spark, data_dir, "feed_messages").dropDuplicates(["topic", "batch_id", "msg_seq"])
+    return read_table(spark, data_dir, "feed_messages").distinct()
 
 
 def read_state_files(spark: SparkSession, data_dir: str, fmt: str | None = None) -> DataFrame:
