@@ -7,7 +7,7 @@ WITH p AS (SELECT DISTINCT ON (poll_id, seq) * FROM price_records),
        FROM p JOIN fuel_polls f ON p.poll_id = f.poll_id
        WHERE f.http_status = 200 AND f.body_error IS NULL AND p.stationcode IS NOT NULL AND p.fueltype IS NOT NULL),
      w AS (
-       SELECT *, max(ts) OVER (PARTITION BY stationcode, fueltype ORDER BY landed_at, poll_id, seq
+       SELECT *, max(ts) OVER (PARTITION BY stationcode, fueltype ORDER BY landed_at NULLS FIRST, poll_id, seq
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
        FROM r)
 SELECT poll_id, seq, stationcode, fueltype, ts, prev_max FROM w WHERE ts IS NOT NULL AND ts < prev_max
