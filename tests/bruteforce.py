@@ -132,3 +132,35 @@ def run_publisher(data_dir: str, include_inserts: bool = False, clean_deltas: bo
                     state[key] = dict(r, batch_id=b)
             states[(feed, b)] = dict(state)
     return published, states
+
+
+def rejected_rows(data_dir: str) -> list[dict]:
+    """Price rows of usable polls that cleaning removes, with the first stage that left none of their records."""
+    polls, prices, stations = load(data_dir)
+    has_p, has_s = set(prices.poll_id), set(stations.poll_id)
+    usable = polls[(polls.http_status == 200) & polls.body_error.isna() & polls.poll_id.isin(has_p) & polls.poll_id.isin(has_s)]
+    pr_by, st_by = dict(tuple(prices.groupby("poll_id"))), dict(tuple(stations.groupby("poll_id")))
+    out = []
+    for poll in usable.itertuples(index=False):
+        pr, st = pr_by[poll.poll_id], st_by[poll.poll_id]
+        recs = _records(pr, st, inner=True)
+        complete = sorted((r for r in recs if _complete(r)), key=lambda r: (r["seq"], r["station_seq"]))
+        seen, kept = set(), []
+        for r in complete:
+            g = (r["brand"], r["stationid"], r["address"], r["fueltype"], r["lastupdated"])
+            if g not in seen:
+                seen.add(g)
+                kept.append(r)
+        stages = [
+            ("no_station", {r["seq"] for r in recs}),
+            ("missing_value", {r["seq"] for r in complete}),
+            ("duplicate", {r["seq"] for r in kept}),
+            ("not_positive", {r["seq"] for r in kept if r["price"] > 0}),
+        ]
+        for p in pr.itertuples(index=False):
+            for reason, alive in stages:
+                if int(p.seq) not in alive:
+                    out.append(dict(feed=poll.feed, poll_id=int(poll.poll_id), seq=int(p.seq),
+                                    stationcode=_none(p.stationcode), fueltype=_none(p.fueltype), reason=reason))
+                    break
+    return out

@@ -94,3 +94,14 @@ def test_reconcile_matches_model(spark, sf001):
     cols = ["feed", "stationcode", "fueltype", "state_price", "view_price", "state_lastupdated", "view_lastupdated"]
     got = rows_of_spark(publisher.reconcile_subscriber_with_state(spark, sf001))
     assert got == _rows(want, cols), diff(got, _rows(want, cols))
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_rejected_price_rows_match_model(spark, request, dataset):
+    from pumpwatch.plans import records
+
+    d = request.getfixturevalue(dataset)
+    cols = ["feed", "poll_id", "seq", "stationcode", "fueltype", "reason"]
+    got = rows_of_spark(records.rejected_price_rows(spark, d))
+    want = _rows(bruteforce.rejected_rows(d), cols)
+    assert got == want, diff(got, want)
