@@ -8,7 +8,9 @@
 3. Classes that share a band key are candidates.  In each band the class that
    shares most keys overall is the hub, and all others are compared with it.
    Only classes still in different groups after that are compared pair by
-   pair, so a large group of near copies never expands into all its pairs.
+   pair.  In crowded bands a bound comes first: a shingle that no other
+   document there has cannot be shared, so variants that differ too much from
+   all others drop out, and large groups don't expand into all their pairs.
 4. A candidate pair goes on if the similarity estimated from the packed
    signatures, corrected for chance agreement of two-bit values, allows the
    threshold; the full shingle sets then decide.
@@ -36,6 +38,9 @@ LEAST_PERCENT = 75
 #: Estimates have a standard deviation of 0.046 at the threshold; pairs below this go no further.
 LEAST_ESTIMATE = 0.5
 
+#: Bands with more classes than this get the bound by unshared shingles first.
+CROWDED = 32
+
 _MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = pa.schema(
     [
@@ -138,11 +143,52 @@ def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = fold_table(WHITESPACE)
+    for part in parts:
+        ids = part.column(0).to_numpy()
+        texts = part.column(1).cast(pa.binary()).to_pylist()
+        for begin, end in batches(texts, 1 << 20):
+            sets = shingle_sets(texts[begin:end], table, SHINGLE_WORDS)
+            owner = np.repeat(ids[begin:end], [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(np.concatenate(sets).view(np.int64))], names=["doc_id", "shingle"])
+
+
+def _shareable(member: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per document of ``member``, how many of its shingles another one has too: doc_id, shared."""
+    rows = texts.join(member.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingle long")
+    single = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    alone = single.groupBy("doc_id").agg(F.count("*").alias("alone"))
+    every = member.select("doc_id", "n_shingles").distinct()
+    return every.join(alone, "doc_id", "left").select("doc_id", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def _sizes_allow(a: str, b: str) -> Column:
     """Whether two sets are close enough in size to reach the threshold at all."""
     return 100 * F.least(a, b) >= LEAST_PERCENT * F.greatest(a, b)
 
 
+def _hub_pairs(member: DataFrame, rank: Column) -> DataFrame:
+    """In each band, pair the document of highest ``rank`` with every other one that its size lets it link to."""
+    hubs = (
+        member.groupBy("band")
+        .agg(F.max(F.struct(rank.alias("rank"), (-F.col("doc_id")).alias("order"), "n_shingles")).alias("hub"))
+        .select("band", (-F.col("hub.order")).alias("hub"), F.col("hub.n_shingles").alias("hub_size"))
+    )
+    return (
+        member.join(hubs, "band")
+        .where((F.col("hub") != F.col("doc_id")) & _sizes_allow("hub_size", "n_shingles"))
+        .select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def _grouped(member: DataFrame, groups: DataFrame) -> DataFrame:
+    """Set ``group`` to each document's component, or to itself if it has no link yet."""
+    labels = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+    return member.join(labels, "doc_id", "left").withColumn("group", F.coalesce("label", "doc_id")).drop("label")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents whose shingle sets reach a Jaccard similarity of 0.75, directly or through others.
 
@@ -161,19 +207,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = member.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1")
     member = staged(member.join(shared, "band"), "bands")
     weight = member.groupBy("doc_id").agg(F.sum("classes").alias("weight"))
-    hubs = (
-        member.join(weight, "doc_id")
-        .groupBy("band")
-        .agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("order"), "n_shingles")).alias("hub"))
-        .select("band", (-F.col("hub.order")).alias("a"), F.col("hub.n_shingles").alias("size_a"))
-    )
-    pairs = (
-        member.join(hubs, "band")
-        .where((F.col("a") != F.col("doc_id")) & _sizes_allow("size_a", "n_shingles"))
-        .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
-        .distinct()
-    )
-    pairs = staged(pairs, "hub-pairs")
+    pairs = staged(_hub_pairs(member.join(weight, "doc_id"), F.col("weight")), "pairs")
     texts = staged(
         documents.select("doc_id", "text").join(member.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
         "texts",
@@ -181,18 +215,23 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = staged(_links(pairs, signed, texts), "links")
     groups = connected_components(links)
 
-    member = staged(
-        member.join(groups, member["doc_id"] == groups["node"], "left")
-        .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")),
-        "bands",
+    member = staged(_grouped(member, groups), "bands")
+    open_bands = (
+        member.groupBy("band")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), (F.count("*") > CROWDED).alias("crowded"))
+        .where("low < high")
     )
-    open_bands = member.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = member.join(open_bands.select("band"), "band", "left_semi")
+    rest = staged(member.join(open_bands.select("band", "crowded"), "band"), "bands")
+    crowd = rest.where("crowded")
+    crowd = crowd.join(_shareable(crowd, texts), "doc_id").where(_sizes_allow("shared", "n_shingles"))
+    rest = rest.where("not crowded").withColumn("shared", F.col("n_shingles")).unionByName(crowd)
+    rest = staged(rest, "bands")
     x, y = rest.alias("x"), rest.alias("y")
+    most = F.least("x.shared", "y.shared")
     across = (
         x.join(y, "band")
         .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")))
-        .where(_sizes_allow("x.n_shingles", "y.n_shingles"))
+        .where(100 * most >= LEAST_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles") - most))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
