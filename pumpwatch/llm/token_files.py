@@ -121,7 +121,7 @@ class Block:
         slots = self.index.slots(keys)
         known = slots >= 0
         known[known] = self.marks[slots[known]] == _fingerprints(keys[known])
-        return np.where(known, self.places[slots] if len(self.places) else -1, -1)
+        return np.where(known, self.places.astype(np.int64)[slots] if len(self.places) else -1, -1)
 
 
 def blocks(content: bytes) -> Iterator[Block]:

@@ -54,7 +54,7 @@ class ToxicityModel:
     def fit(cls, positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
         """Minimise the non-negative risk by gradient steps with per-weight step sizes."""
         rows = positive + unlabelled
-        sizes = np.array([len(r) for r in rows])
+        sizes = np.array([len(r) for r in rows], dtype=np.int64)
         columns = np.concatenate(rows) if rows else np.zeros(0, np.int32)
         owner = np.repeat(np.arange(len(rows)), sizes)
         telling = _telling(np.bincount(columns[owner < len(positive)], minlength=COLUMNS), len(positive), np.bincount(columns[owner >= len(positive)], minlength=COLUMNS), len(unlabelled))
