@@ -27,21 +27,44 @@ _BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,\]}])"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
+# Longer texts are taken apart first: a parsed value has a size limit of its own.
+_PARSE_LIMIT = 16_000_000
+
+
+def _values(text: Column) -> Column:
+    """The JSON values in ``text``, comma-separated, as variants; null unless the whole text is valid."""
+    wrapped = F.concat(F.lit("["), F.regexp_replace(text, _BARE_NAN, "$1null"), F.lit("]"))
+    return F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+
+
+def _elements(text: Column) -> Column:
+    """The texts of a long array's elements; null unless the text is exactly one array."""
+    arrays = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>", _JSON_OPTIONS)
+    return F.when(F.size(arrays) == 1, arrays[0])
+
+
+def _is_object(variant: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+
+
+def is_json(value: str | Column = "value") -> Column:
+    """Whether the text is exactly one JSON value (a bare NaN counts as a number)."""
+    text = col_of(value)
+    short = F.coalesce(F.size(_values(text)) == 1, F.lit(False))
+    return F.when(F.length(text) <= _PARSE_LIMIT, short).otherwise(_elements(text).isNotNull())
+
+
 def json_shape(value: str | Column = "value") -> Column:
     """'object', 'array' (of objects, possibly empty) or null when the payload is rejected."""
     text = col_of(value)
-    variant = F.try_parse_json(F.regexp_replace(text, _BARE_NAN, "$1null"))
-    kind = F.schema_of_variant(variant)
-    body = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    elements = F.try_variant_get(variant, "$", "array<variant>")
-    is_object = kind.startswith("OBJECT") & body.startswith("{") & body.endswith("}")
-    is_array = (
-        kind.startswith("ARRAY")
-        & body.startswith("[")
-        & body.endswith("]")
-        & F.forall(elements, lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    values = _values(text)
+    only = F.when(F.size(values) == 1, values[0])
+    inside = F.try_variant_get(only, "$", "array<variant>")
+    short = F.when(_is_object(only), F.lit("object")).when(
+        F.schema_of_variant(only).startswith("ARRAY") & F.forall(inside, _is_object), F.lit("array")
     )
-    return F.when(is_object, F.lit("object")).when(is_array, F.lit("array"))
+    long = F.when(F.forall(_elements(text), lambda e: _is_object(_values(e)[0])), F.lit("array"))
+    return F.when(F.length(text) <= _PARSE_LIMIT, short).otherwise(long)
 
 
 def record_array(value: str | Column = "value") -> Column:

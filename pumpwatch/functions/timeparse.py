@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from .values import col_of
 
 # The fixed pattern dd/MM/yyyy HH:mm:ss, every field zero-padded.
-STRICT_SHAPE = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
+STRICT_SHAPE = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\z"
 
 # The lenient day-first shape: day, month and hour with one or two digits.
-LENIENT_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+LENIENT_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\z"
 
 
 def _from_parts(text: Column, shape: str) -> Column:

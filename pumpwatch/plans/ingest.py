@@ -18,7 +18,7 @@ from ..operators.cleaning import clean
 from ..operators.enrich import extract_coordinates as add_coordinates
 from ..operators.enrich import join_records
 from ..operators.polls import classify_polls, delta_polls_after, newest_full_polls
-from ..schemas import STATION
+from ..schemas import LANDED_ENVELOPE, STATION, TIMESTAMP_FORMAT
 from ..session import scratch_path
 from ..sources import tables
 from .feed import Feed
@@ -104,6 +104,7 @@ def build_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = No
         env.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .partitionBy("feed", "batch_id")
         .json(out)
     )
@@ -112,10 +113,8 @@ def build_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Scan landed envelopes with the declared schema (nothing inferred)."""
-    from ..schemas import ENVELOPE
-
-    schema = ENVELOPE.add("feed", "string").add("batch_id", "long")
-    df = spark.read.schema(schema).option("allowNonNumericNumbers", "true").json(path)
+    reader = spark.read.schema(LANDED_ENVELOPE).option("allowNonNumericNumbers", "true")
+    df = reader.option("timestampFormat", TIMESTAMP_FORMAT).json(path)
     return df.select("poll_id", "feed", "batch_id", "mode", "landed_at", "stations", "prices")
 
 

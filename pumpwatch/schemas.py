@@ -118,6 +118,12 @@ CSV_STATE_HEADER = [
     "lastupdated",
 ]
 
+# An envelope as landed: the folders add feed and cycle.
+LANDED_ENVELOPE = T.StructType([*ENVELOPE.fields, T.StructField("feed", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+# How landed files write times: to the microsecond, as the tables hold them.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 KEY = ["stationcode", "fueltype"]
 
 # The group that identifies one observation when deduplicating joined records.

@@ -2,7 +2,8 @@
 
 Jobs that persist intermediate tables, streaming checkpoints or sinks write
 under the folder named by ``spark.checkpoint.dir``.  On a cluster that folder
-is shared storage; the helpers never fall back to a machine-local folder.
+is shared storage; only a single-machine session may leave it unset and then gets
+a folder of its own.
 """
 
 from __future__ import annotations
@@ -47,8 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         # fresh folder of its own, the way tests do.
         root = tempfile.mkdtemp(prefix="pumpwatch-")
         spark.sparkContext.setCheckpointDir(root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 

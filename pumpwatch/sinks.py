@@ -13,16 +13,17 @@ from pyspark.sql import types as T
 
 from .schemas import CSV_STATE_HEADER
 
-# Null marker for CSV state: empty strings are values and must survive a round trip.
-CSV_NULL = "\\N"
+_EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Nulls in saved state.  Text that starts with a backslash gets one more, so no text looks like a null.
+_NULL = {"nullValue": "\\N"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header (a header-only file when empty)."""
     (
         df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
+        .options(**_EXACT)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
     )
@@ -30,32 +31,23 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def csv_state_frame(rows: DataFrame) -> DataFrame:
     """Cleaned records in the state file's column order and names."""
-    return rows.select(
-        "feed",
-        "brandid",
-        "stationid",
-        "brand",
-        "name",
-        "address",
-        F.col("latitude").alias("location.latitude"),
-        F.col("longitude").alias("location.longitude"),
-        "isAdBlueAvailable",
-        "stationcode",
-        "fueltype",
-        "price",
-        "lastupdated",
+    return rows.withColumns({"location.latitude": F.col("latitude"), "location.longitude": F.col("longitude")}).select(
+        "feed", *(F.col(f"`{c}`") for c in CSV_STATE_HEADER)
     )
 
 
+def _texts(change) -> dict:
+    return {f.name: change(F.col(f.name)) for f in CSV_STATE_SCHEMA if f.dataType == T.StringType()}
+
+
 def write_state_csv_per_feed(rows: DataFrame, path: str) -> None:
-    """One CSV location per feed (``feed=<name>``), each replaced whole; nulls written as ``\\N``."""
+    """One CSV location per feed (``feed=<name>``), each replaced whole."""
     (
         csv_state_frame(rows)
+        .withColumns(_texts(lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .option("escape", '"')
-        .option("nullValue", CSV_NULL)
+        .options(**_EXACT, **_NULL)
         .partitionBy("feed")
         .csv(path)
     )
@@ -69,12 +61,11 @@ CSV_STATE_SCHEMA = T.StructType(
 def read_state_csv_dir(spark: SparkSession, path: str) -> DataFrame:
     """Read per-feed CSV state written by :func:`write_state_csv_per_feed`."""
     df = (
-        spark.read.schema(CSV_STATE_SCHEMA.add("feed", T.StringType()))
-        .option("header", True)
-        .option("escape", '"')
+        spark.read.schema(T.StructType([*CSV_STATE_SCHEMA.fields, T.StructField("feed", T.StringType())]))
+        .options(**_EXACT, **_NULL)
         .option("multiLine", True)
-        .option("nullValue", CSV_NULL)
         .csv(path)
+        .withColumns(_texts(lambda c: F.when(c.startswith("\\"), F.substring(c, F.lit(2), F.length(c))).otherwise(c)))
     )
     return df.select(
         "feed",

@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from pumpwatch.functions import codec
 from pumpwatch.functions.codec import json_shape, record_array, record_struct, to_json_all_fields
 from pumpwatch.plans.messages import decode
 
@@ -26,9 +27,13 @@ CASES = [
     ("{'stationcode': '1'}", None),
     ('{"stationcode": "1"', None),
     ('{"price": 1.0}', "object"),
-    ('{"stationcode": 18542, "fueltype": "DL", "extra": [1, 2]}', "object"),
+    ('{"stationcode": 40071, "fueltype": "DL", "extra": [1, 2]}', "object"),
     ('{"a": 1} xyz', None),
     ("[{]", None),
+    ('{"a": 1} {"a": 2}', None),
+    ('{"a": 1}, {"a": 2}', None),
+    ("[{}] []", None),
+    ("", None),
 ]
 
 
@@ -38,13 +43,21 @@ def test_json_shape(spark):
     assert got == [s for _, s in CASES]
 
 
+def test_long_arrays_follow_the_same_rules(spark, monkeypatch):
+    """Texts beyond the parser's limit are judged element by element, with the same outcome for arrays."""
+    monkeypatch.setattr(codec, "_PARSE_LIMIT", -1)
+    df = spark.createDataFrame([(v,) for v, _ in CASES], "value string")
+    got = [r["s"] for r in df.select(json_shape("value").alias("s")).collect()]
+    assert got == [s if s == "array" else None for _, s in CASES]
+
+
 def test_decode_messages_rules(spark):
     rows = [("t", 0, i, None, v) for i, (v, _) in enumerate(CASES)]
     df = spark.createDataFrame(rows, "topic string, batch_id long, msg_seq long, published_at timestamp, value string")
     out = {(r["msg_seq"], r["pos"]): r for r in decode(df).collect()}
     assert sorted(out) == [(0, 0), (1, 0), (1, 1), (12, 0), (13, 0)]
     assert out[(1, 1)]["price"] is None  # bare NaN decodes as a missing price
-    assert out[(13, 0)]["stationcode"] == "18542"  # a JSON number becomes its decimal text
+    assert out[(13, 0)]["stationcode"] == "40071"  # a JSON number becomes its decimal text
     assert out[(12, 0)]["stationcode"] is None and out[(12, 0)]["price"] == 1.0
 
 

@@ -9,6 +9,7 @@ import math
 import duckdb
 import pytest
 
+from pumpwatch.sinks import read_state_csv_dir, write_state_csv_per_feed
 from pumpwatch.sources.state_files import json_state_status, read_csv_state, restore_json_state
 
 HEADER = "brandid,stationid,brand,name,address,location.latitude,location.longitude,isAdBlueAvailable,stationcode,fueltype,price,lastupdated"
@@ -52,6 +53,30 @@ def test_csv_state_handmade(spark):
     assert [(i, r["stationcode"]) for i, r in _python_csv(CSV_TEXT)] == [(1, "007"), (2, "008"), (4, "009")]
 
 
+def test_csv_state_has_no_size_limits(spark):
+    """A quoted field of 100,000 characters, 40 columns, and quoted header names (all made up)."""
+    extra = [f"extra{i}" for i in range(28)]
+    header = ",".join(f'"{c}"' for c in [*HEADER.split(","), *extra])
+    long = 'x, ""' * 20_000
+    text = f'{header}\r\nB1,S1,Acme,"{long}","1 MAIN RD\r\nTOWN",1.5,2.5,True,007, U91,150.0,' + "," * 28 + "\r\n"
+    files = spark.createDataFrame([("p", "feed-a", text)], "path string, owner string, content string")
+    (row,) = read_csv_state(files).collect()
+    assert row["name"] == 'x, "' * 20_000 and row["address"] == "1 MAIN RD\r\nTOWN"
+    assert row["fueltype"] == " U91" and row["stationcode"] == "007" and row["price"] == 150.0
+
+
+def test_csv_state_round_trip_is_exact(spark, scratch):
+    """Spaces, quotes, the text \\N, empty strings and nulls come back as they were (made-up rows)."""
+    columns = "feed string, brandid string, stationid string, brand string, name string, address string, latitude double, longitude double, isAdBlueAvailable boolean, stationcode string, fueltype string, price double, lastupdated string"
+    rows = [
+        ("f", "", "S1 ", "\\N", 'a "b", c', "1 MAIN RD\nTOWN", 1.5, None, True, " 07", " U91", 150.0, None),
+        ("f", None, "", " ", "n", "", None, 2.5, None, "08", "E10 ", None, "05/06/2025 07:00:00"),
+    ]
+    for _ in range(2):  # a second call must find the same schema
+        write_state_csv_per_feed(spark.createDataFrame(rows, columns), f"{scratch}/state")
+        assert sorted(map(tuple, read_state_csv_dir(spark, f"{scratch}/state").collect()), key=repr) == sorted(rows, key=repr)
+
+
 # Made-up subscriber state files for the test.
 JSON_FILES = [
     ("a", "t/a", '[\n  {"stationcode": 7, "fueltype": "E10", "price": NaN},\n  {"stationcode": "8", "price": 1.5}\n]'),

@@ -48,3 +48,11 @@ def test_stream_decoder_equals_batch(spark, sf001):
 
 def test_latest_state_subscriber_equals_saved_view(spark, sf001):
     same(subscriber.latest_state_subscriber(spark, sf001), messages.write_state_json(spark, sf001))
+
+
+def test_landed_envelopes_keep_microseconds_and_types(spark, sf001):
+    landed = ingest.build_envelopes(spark, sf001)
+    polls = spark.read.parquet(f"{sf001}/fuel_polls.parquet")
+    assert dict(landed.dtypes)["batch_id"] == "bigint"
+    assert landed.join(polls.withColumnRenamed("landed_at", "exact").select("poll_id", "exact"), "poll_id").where("landed_at <> exact").isEmpty()
+    assert dict(publishers.snapshot_publisher(spark, sf001).dtypes)["batch_id"] == "bigint"

@@ -8,12 +8,13 @@ from pumpwatch.functions.timeparse import parse_lastupdated, parse_lastupdated_d
 
 CASES = [
     ("05/06/2025 07:00:00", dt.datetime(2025, 6, 5, 7, 0, 0), dt.datetime(2025, 6, 5, 7, 0, 0)),
-    ("28/05/2025 07: 45: 53", None, dt.datetime(2025, 5, 28, 7, 45, 53)),
-    ("5/6/2025 7:45:53", None, dt.datetime(2025, 6, 5, 7, 45, 53)),
+    ("28/05/2025 08: 12: 31", None, dt.datetime(2025, 5, 28, 8, 12, 31)),
+    ("5/6/2025 8:12:31", None, dt.datetime(2025, 6, 5, 8, 12, 31)),
     ("31/02/2025 00:00:00", None, None),
     ("29/02/2024 23:59:59", dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(2024, 2, 29, 23, 59, 59)),
     ("05/06/2025 24:00:00", None, None),
     ("05/06/2025 07:00:00 ", None, None),
+    ("05/06/2025 07:00:00\n", None, None),
     ("2025-06-05 07:00:00", None, None),
     (None, None, None),
 ]
