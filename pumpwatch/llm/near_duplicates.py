@@ -126,15 +126,19 @@ def _confirm(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": [a[i] for i in keep], "b": [b[i] for i in keep]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
-def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the threshold."""
+def _estimated(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose packed signatures allow the threshold."""
     packed = signed.select("doc_id", "s0", "s1", "s2", "s3")
-    near = (
+    return (
         pairs.join(packed.alias("x"), F.col("a") == F.col("x.doc_id"))
         .join(packed.alias("y"), F.col("b") == F.col("y.doc_id"))
         .where(estimated_similarity("x", "y") >= LEAST_ESTIMATE)
         .select("a", "b")
     )
+
+
+def _links(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the threshold."""
     return (
         near.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -212,7 +216,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         documents.select("doc_id", "text").join(member.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]),
         "texts",
     )
-    links = staged(_links(pairs, signed, texts), "links")
+    links = staged(_links(_estimated(pairs, signed), texts), "links")
     groups = connected_components(links)
 
     member = staged(_grouped(member, groups), "bands")
@@ -225,6 +229,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     crowd = rest.where("crowded")
     crowd = crowd.join(_shareable(crowd, texts), "doc_id").where(_sizes_allow("shared", "n_shingles"))
     rest = rest.where("not crowded").withColumn("shared", F.col("n_shingles")).unionByName(crowd)
+    # Two documents often share several bands; only the one of the smallest key compares them.
+    packed = signed.dropDuplicates(["doc_id"]).select("doc_id", "bands", "s0", "s1", "s2", "s3")
+    rest = rest.join(packed, "doc_id").withColumn("earlier", F.filter("bands", lambda key: key < F.col("band"))).drop("bands")
     rest = staged(rest, "bands")
     x, y = rest.alias("x"), rest.alias("y")
     most = F.least("x.shared", "y.shared")
@@ -232,11 +239,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         x.join(y, "band")
         .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")))
         .where(100 * most >= LEAST_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles") - most))
+        .where(estimated_similarity("x", "y") >= LEAST_ESTIMATE)
+        .where(~F.arrays_overlap("x.earlier", "y.earlier"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
-    more = staged(_links(across, signed, texts), "links")
+    more = staged(_links(across, texts), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
