@@ -13,7 +13,8 @@
    all others drop out, and large groups don't expand into all their pairs.
 4. A candidate pair goes on if the similarity estimated from the packed
    signatures, corrected for chance agreement of two-bit values, allows the
-   threshold; the full shingle sets then decide.
+   threshold; the full shingle sets then decide.  Pairs inside bands that stay
+   open after step 3 are estimated from finer signatures, made only for them.
 
 At similarity 0.75 the chance that a pair shares no band is 5 in a million.
 """
@@ -37,11 +38,14 @@ BANDS, ROWS = 32, 4
 LEAST_PERCENT = 75
 #: Estimates have a standard deviation of 0.046 at the threshold; pairs below this go no further.
 LEAST_ESTIMATE = 0.5
+#: Documents whose bands stay open get finer signatures of this many minima: a deviation of 0.023, and the same margin of 5.4 deviations.
+FINE_MINIMA = 512
+LEAST_FINE_ESTIMATE = 0.625
 
 #: Bands with more classes than this get the bound by unshared shingles first.
 CROWDED = 32
 
-_MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_MULTIPLIERS = mix(np.arange(1, FINE_MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = pa.schema(
     [
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
@@ -53,28 +57,33 @@ _SIGNATURE_DDL = (
 )
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    low = np.full(BANDS * ROWS, np.iinfo(np.uint64).max)
+def _minima(shingles: np.ndarray, count: int) -> np.ndarray:
+    low = np.full(count, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 4096):
-        np.minimum(low, (shingles[at : at + 4096, None] * _MULTIPLIERS).min(axis=0), out=low)
+        np.minimum(low, (shingles[at : at + 4096, None] * _MULTIPLIERS[:count]).min(axis=0), out=low)
     return low
 
 
+def _low_bits(keys: np.ndarray) -> np.ndarray:
+    """The two lowest bits of every key, 32 keys to an integer."""
+    shifts = np.arange(0, 64, 2, dtype=np.uint64)
+    return ((keys & np.uint64(3)).reshape(len(keys), -1, 32) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
 def _sign(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = fold_table(WHITESPACE)
     band_number = np.arange(BANDS, dtype=np.uint64)
-    shifts = np.arange(0, 64, 2, dtype=np.uint64)
     for part in parts:
         texts = part.column(1).cast(pa.binary()).to_pylist()
         for begin, end in batches(texts):
             sets = shingle_sets(texts[begin:end], table, SHINGLE_WORDS)
-            minima = np.stack([_minima(s) for s in sets])
+            minima = np.stack([_minima(s, BANDS * ROWS) for s in sets])
             keys = mix(minima)
             folded = band_number
             for j in range(ROWS):
                 folded = mix(folded + keys[:, j::ROWS])
             # The lowest bits of a product hang on few bits of the shingle, so the retained bits come from the mixed minima.
-            packed = ((keys & np.uint64(3)).reshape(len(sets), 4, 32) << shifts).sum(axis=2, dtype=np.uint64)
+            packed = _low_bits(keys)
             size = np.array([len(s) for s in sets], dtype=np.int64)
             folded = folded[size > 0]
             offsets = np.concatenate(([0], np.cumsum(np.where(size > 0, BANDS, 0)))).astype(np.int32)
@@ -84,7 +93,7 @@ def _sign(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(size),
                     pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
                     pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
-                    *(pa.array(packed[:, i].copy().view(np.int64)) for i in range(4)),
+                    *(pa.array(packed[:, i].copy()) for i in range(4)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(folded.reshape(-1).view(np.int64))),
                 ],
                 schema=_SIGNATURE,
@@ -96,17 +105,34 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(_sign, _SIGNATURE_DDL)
 
 
-def estimated_similarity(a: str, b: str) -> Column:
+def _sign_finely(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = fold_table(WHITESPACE)
+    for part in parts:
+        texts = part.column(1).cast(pa.binary()).to_pylist()
+        for begin, end in batches(texts):
+            sets = shingle_sets(texts[begin:end], table, SHINGLE_WORDS)
+            packed = _low_bits(mix(np.stack([_minima(s, FINE_MINIMA) for s in sets])))
+            columns = {f"s{i}": pa.array(packed[:, i].copy()) for i in range(packed.shape[1])}
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column(0).slice(begin, end - begin)} | columns)
+
+
+def fine_signatures(documents: DataFrame) -> DataFrame:
+    """Packed signatures of ``FINE_MINIMA`` minima: doc_id, s0, s1, ..."""
+    columns = ", ".join(f"s{i} long" for i in range(FINE_MINIMA // 32))
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sign_finely, f"doc_id long, {columns}")
+
+
+def estimated_similarity(a: str, b: str, minima: int = BANDS * ROWS) -> Column:
     """Jaccard similarity estimated from two packed signatures.
 
     Two bits agree by chance in one of four cases, so an agreement rate p
     stands for a similarity of (p - 1/4) / (3/4).
     """
     differ = F.lit(0)
-    for i in range(4):
+    for i in range(minima // 32):
         x = F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))
         differ = differ + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
-    return 1 - differ / F.lit(BANDS * ROWS) / F.lit(0.75)
+    return 1 - differ / F.lit(minima) / F.lit(0.75)
 
 
 def _confirm(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,16 +256,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     crowd = crowd.join(_shareable(crowd, texts), "doc_id").where(_sizes_allow("shared", "n_shingles"))
     rest = rest.where("not crowded").withColumn("shared", F.col("n_shingles")).unionByName(crowd)
     # Two documents often share several bands; only the one of the smallest key compares them.
-    packed = signed.dropDuplicates(["doc_id"]).select("doc_id", "bands", "s0", "s1", "s2", "s3")
-    rest = rest.join(packed, "doc_id").withColumn("earlier", F.filter("bands", lambda key: key < F.col("band"))).drop("bands")
+    keys = signed.dropDuplicates(["doc_id"]).select("doc_id", "bands")
+    rest = rest.join(keys, "doc_id").withColumn("earlier", F.filter("bands", lambda key: key < F.col("band"))).drop("bands")
     rest = staged(rest, "bands")
+    fine = fine_signatures(texts.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"))
+    rest = staged(rest.join(fine, "doc_id"), "bands")
     x, y = rest.alias("x"), rest.alias("y")
     most = F.least("x.shared", "y.shared")
     across = (
         x.join(y, "band")
         .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")))
         .where(100 * most >= LEAST_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles") - most))
-        .where(estimated_similarity("x", "y") >= LEAST_ESTIMATE)
+        .where(estimated_similarity("x", "y", FINE_MINIMA) >= LEAST_FINE_ESTIMATE)
         .where(~F.arrays_overlap("x.earlier", "y.earlier"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .join(pairs, ["a", "b"], "left_anti")

@@ -197,3 +197,41 @@ def test_report_digests(spark, sf001):
     rows = {r["doc_id"]: r for r in byte_pairs.token_digests(spark, sf001).collect()}
     for r in spark.read.parquet(f"{sf001}/documents.parquet").collect():
         assert rows[r["doc_id"]]["decoded_sha256"] == hashlib.sha256((r["text"] or "").encode()).hexdigest()
+
+
+def test_similarity_estimates_stay_within_their_margin(spark):
+    """Texts that share a known part of their shingles, estimated from plain and from fine signatures."""
+    whole = [f"w{i}" for i in range(400)]
+    rows = [(0, " ".join(whole))] + [(n, " ".join(whole[:-n] + [f"v{n}x{i}" for i in range(n)])) for n in (20, 57, 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for signed, minima, margin in (
+        (near_duplicates.signatures(docs), 128, 0.25),
+        (near_duplicates.fine_signatures(docs), near_duplicates.FINE_MINIMA, 0.125),
+    ):
+        pairs = signed.where("doc_id = 0").alias("x").join(signed.where("doc_id > 0").alias("y"))
+        found = pairs.select("y.doc_id", near_duplicates.estimated_similarity("x", "y", minima)).collect()
+        assert len(found) == 3
+        for n, estimate in found:
+            assert abs(estimate - (396 - n) / (396 + n)) < margin
+
+
+def test_open_group_of_variants_keeps_its_late_links(spark):
+    """Variants too far from each other to link, but for one pair, in bands more crowded than the limit."""
+    whole = [f"w{i}" for i in range(300)]
+
+    def variant(n: int) -> list[str]:
+        return [f"v{n}" if i % 67 == n % 67 or i % 53 == n % 53 else w for i, w in enumerate(whole)]
+
+    texts = [variant(n) for n in range(120)]
+    texts.append(texts[7][:-3] + ["a", "b", "c"])
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert group[120] == group[7] and len(set(group)) > 60
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == dict(enumerate(group))
