@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_SIMILARITY = 0.8
+#: Word pairs of notices, counted once per fitting size, up to which the notices are broadcast; more are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
 
 #: Notices by SPDX licence identifier.
 NOTICES = (
@@ -55,7 +57,9 @@ def find_licenses(documents: DataFrame, notices: DataFrame) -> DataFrame:
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).select("doc_id", (F.col("at") + 1).alias("line"), "text")
     whole = documents.where(F.col("text").contains("\n")).select("doc_id", F.lit(0).alias("line"), "text")
     # Fewer spaces than words in the longest notice allows: a cheap test that spares long lines the word pairs.
-    longest = known.agg(F.max("size")).first()[0] or 0
+    longest, held = known.agg(F.coalesce(F.max("size"), F.lit(0)), F.coalesce(F.sum(F.size("known")), F.lit(0))).first()
+    if held <= BROADCAST_PAIRS:
+        known = F.broadcast(known)
     units = lines.unionByName(whole).where(F.size(F.split(F.trim("text"), "[^\\p{L}\\p{N}]+", longest * 4 + 8)) < longest * 4 + 8)
     units = units.select("doc_id", "line", word_pairs("text").alias("pairs")).withColumn("size", size)
     same = F.size(F.array_intersect("pairs", "known"))
