@@ -85,6 +85,28 @@ def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_spread_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fuel type and UTC day, the lowest, median and highest current valid price across stations.
+
+    Each station's last price of a day holds until its next day with a record,
+    so only one row per station, fuel and day is carried forward.
+    """
+    records = clean_usable_records(Feed(spark, data_dir)).where(F.col("landed_at").isNotNull())
+    daily = keep_last(records.withColumn("day", F.to_date("landed_at")), [*KEY, "day"], ARRIVAL).select(*KEY, "day", "price")
+    end = records.agg(F.date_add(F.to_date(F.max("landed_at")), 1).alias("end")).scalar()
+    until = F.coalesce(F.lead("day").over(Window.partitionBy(*KEY).orderBy("day")), "end")
+    return (
+        daily.withColumn("end", end)
+        .withColumn("until", until)
+        .select("fueltype", "price", F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"))
+        .groupBy("day", "fueltype")
+        .agg(
+            F.count("*").alias("n_stations"), F.min("price").alias("min_price"),
+            F.median("price").alias("median_price"), F.max("price").alias("max_price"),
+        )
+    )
+
+
 def late_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price rows that arrive after a newer observation of the same station and fuel."""
     feed = Feed(spark, data_dir)

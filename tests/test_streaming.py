@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pumpwatch.plans import ingest, messages, prices, publisher, records
 from pumpwatch.plans.feed import Feed
 from pumpwatch.streaming import ingest as stream_ingest
@@ -24,6 +26,19 @@ def test_change_publisher_restart_equals_uninterrupted(spark, sf001):
     same(publishers.change_publisher_restart(spark, sf001, split_batch=6), publisher.change_publisher(spark, sf001))
 
 
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_change_publisher_stream_publishes_what_it_returns(spark, request, dataset, scratch):
+    d = request.getfixturevalue(dataset)
+    ingest.build_envelopes(spark, d, f"{scratch}/landing")
+    publishers.run_change_stream(spark, f"{scratch}/landing", scratch)
+    published = spark.read.parquet(f"{scratch}/published")
+    same(publisher.change_publisher(spark, d), published)
+    sent = publishers.decoded_log(spark, f"{scratch}/log")
+    fields = ["feed", "batch_id", "stationcode", "fueltype", "price", "lastupdated", "brand", "address"]
+    same(sent.select(*fields), published)
+    assert not spark.read.parquet(f"{scratch}/state").isEmpty()
+
+
 def test_change_publisher_replayed_batch_publishes_nothing_twice(spark, sf001, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     ingest.build_envelopes(spark, sf001, landing)
