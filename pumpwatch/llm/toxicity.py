@@ -4,6 +4,10 @@ Unlabelled text holds toxic documents too, so treating it as clean would be
 wrong.  The risk of a linear classifier is instead estimated from the positives
 and the unlabelled documents with the share of toxic documents (the class
 prior); the part that stands for clean documents is kept from turning negative.
+
+A text is described by the words it holds and by how its words begin.  Where
+toxic words are many rare forms of a few stems, no single form is frequent
+enough to learn from, but the share of the text that begins like them is.
 """
 
 from __future__ import annotations
@@ -19,30 +23,55 @@ from pyspark.sql import functions as F
 from pumpwatch.llm.labelled import examples, held_out
 from pumpwatch.llm.words import batches, fold_table, hash_words
 
-COLUMNS = 1 << 16
+#: Columns of whole words; those of beginnings follow, as many again.
+WORDS = 1 << 16
+COLUMNS = 2 * WORDS
+#: Lengths of the beginnings, in bytes.
+BEGINNINGS = (3, 4, 5, 6)
+#: The share of a text's words at which a beginning counts half as much as it can at most.
+HALF_SHARE = 0.01
 #: Labelled rows in the sample that training sees.
 MOST_EXAMPLES = 8000
-#: Only words whose share of the toxic documents lies this many standard errors off their share of all carry weight.
+#: Only columns whose mean over the toxic documents lies this many standard errors off their mean over all carry weight.
 LEAST_DEVIATION = 4.0
 STEPS, RATE, SHRINK = 300, 0.05, 2e-4
 
 
-def word_columns(texts: list[bytes | None]) -> list[np.ndarray]:
-    """Per text, the columns of its distinct words (runs of letters, lower case)."""
-    words, first = hash_words(texts, fold_table())
-    columns = (words % np.uint64(COLUMNS)).astype(np.int32)
-    return [np.unique(columns[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+_FEATURE = np.dtype([("column", "<i4"), ("value", "<f4")])
+
+
+def features(texts: list[bytes | None]) -> list[np.ndarray]:
+    """Per text, the columns that aren't 0 and their values.
+
+    Words are runs of letters in lower case.  A word that occurs has the value
+    1, a beginning a value from 0 to 1 that rises with its share of the words.
+    """
+    table = fold_table()
+    words, first = hash_words(texts, table)
+    columns = [words % np.uint64(WORDS)]
+    for length in BEGINNINGS:
+        columns.append(hash_words(texts, table, length)[0] % np.uint64(WORDS) + np.uint64(WORDS))
+    columns = np.stack(columns).astype(np.int32)
+    rows = []
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        found, times = np.unique(columns[:, a:b], return_counts=True)
+        row = np.empty(len(found), _FEATURE)
+        row["column"], row["value"] = found, np.where(found < WORDS, 1, times / (times + HALF_SHARE * (b - a)))
+        rows.append(row)
+    return rows
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _telling(inside: np.ndarray, n_inside: int, overall: np.ndarray, n_overall: int) -> np.ndarray:
-    """Whether each word's share of the positive documents differs clearly from its share of all."""
-    expected = (overall + 1) / (n_overall + 2)
-    error = np.sqrt(expected * (1 - expected) / max(n_inside, 1))
-    return np.abs(inside / max(n_inside, 1) - expected) >= LEAST_DEVIATION * error
+def _telling(columns: np.ndarray, values: np.ndarray, inside: np.ndarray, n_inside: int, n_overall: int) -> np.ndarray:
+    """Whether each column's mean over the positive documents differs clearly from its mean over all."""
+    total, squares = (np.bincount(columns[~inside], values[~inside] ** n, minlength=COLUMNS) for n in (1, 2))
+    expected = (total + 1) / (n_overall + 2)
+    error = np.sqrt(np.maximum((squares + 1) / (n_overall + 2) - expected**2, 0) / max(n_inside, 1))
+    mean = np.bincount(columns[inside], values[inside], minlength=COLUMNS) / max(n_inside, 1)
+    return np.abs(mean - expected) >= LEAST_DEVIATION * error
 
 
 @dataclass
@@ -55,24 +84,25 @@ class ToxicityModel:
         """Minimise the non-negative risk by gradient steps with per-weight step sizes."""
         rows = positive + unlabelled
         sizes = np.array([len(r) for r in rows], dtype=np.int64)
-        columns = np.concatenate(rows) if rows else np.zeros(0, np.int32)
+        cells = np.concatenate(rows) if rows else np.zeros(0, _FEATURE)
+        columns, values = cells["column"], cells["value"].astype(np.float64)
         owner = np.repeat(np.arange(len(rows)), sizes)
-        telling = _telling(np.bincount(columns[owner < len(positive)], minlength=COLUMNS), len(positive), np.bincount(columns[owner >= len(positive)], minlength=COLUMNS), len(unlabelled))
-        owner, columns = owner[telling[columns]], columns[telling[columns]]
+        telling = _telling(columns, values, owner < len(positive), len(positive), len(unlabelled))[columns]
+        owner, columns, values = owner[telling], columns[telling], values[telling]
         weights, bias = np.zeros(COLUMNS), float(np.log(prior / (1 - prior)))
         if not positive or not unlabelled:
             return cls(weights, bias)
         is_positive = np.arange(len(rows)) < len(positive)
         moment, scale = np.zeros(COLUMNS + 1), np.zeros(COLUMNS + 1)
         for step in range(1, STEPS + 1):
-            value = bias + np.bincount(owner, weights[columns], minlength=len(rows))
+            value = bias + np.bincount(owner, weights[columns] * values, minlength=len(rows))
             chance = _sigmoid(value)
             clean_risk = np.logaddexp(0, value)
             negative_part = clean_risk[~is_positive].mean() - prior * clean_risk[is_positive].mean()
             clean = np.where(is_positive, -prior * chance / len(positive), chance / len(unlabelled))
             toxic = np.where(is_positive, -prior * (1 - chance) / len(positive), 0)
             slope = toxic + clean if negative_part >= 0 else -clean
-            gradient = np.append(np.bincount(columns, slope[owner], minlength=COLUMNS) + SHRINK * weights, slope.sum())
+            gradient = np.append(np.bincount(columns, slope[owner] * values, minlength=COLUMNS) + SHRINK * weights, slope.sum())
             moment = 0.9 * moment + 0.1 * gradient
             scale = 0.99 * scale + 0.01 * gradient**2
             change = RATE * (moment / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-6)
@@ -80,7 +110,7 @@ class ToxicityModel:
         return cls(weights, float(bias))
 
     def score(self, rows: list[np.ndarray]) -> np.ndarray:
-        return _sigmoid(np.array([self.bias + self.weights[r].sum() for r in rows]))
+        return _sigmoid(np.array([self.bias + self.weights[r["column"]] @ r["value"] for r in rows]))
 
 
 def fit(documents: DataFrame, labels: DataFrame, target: str = "toxic") -> ToxicityModel:
@@ -94,12 +124,12 @@ def fit(documents: DataFrame, labels: DataFrame, target: str = "toxic") -> Toxic
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             texts = part.column(0).cast(pa.binary()).to_pylist()
-            rows = [row.tobytes() for a, b in batches(texts) for row in word_columns(texts[a:b])]
-            yield pa.RecordBatch.from_arrays([part.column(1), pa.array(rows, pa.binary())], names=["label", "words"])
+            rows = [row.tobytes() for a, b in batches(texts) for row in features(texts[a:b])]
+            yield pa.RecordBatch.from_arrays([part.column(1), pa.array(rows, pa.binary())], names=["label", "features"])
 
-    sample = examples(documents, labels, target, MOST_EXAMPLES).select("text", "label").mapInArrow(run, "label int, words binary").collect()
-    sample.sort(key=lambda r: (bytes(r["words"]), r["label"]))
-    rows = [np.frombuffer(r["words"], dtype=np.int32) for r in sample]
+    sample = examples(documents, labels, target, MOST_EXAMPLES).select("text", "label").mapInArrow(run, "label int, features binary").collect()
+    sample.sort(key=lambda r: (bytes(r["features"]), r["label"]))
+    rows = [np.frombuffer(r["features"], dtype=_FEATURE) for r in sample]
     positive = [row for row, r in zip(rows, sample) if r["label"] == 1]
     prior = min(max(len(positive) / max(len(rows), 1), 0.001), 0.999)
     return ToxicityModel.fit(positive, rows, prior)
@@ -115,7 +145,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             texts = part.column(1).cast(pa.binary()).to_pylist()
-            scores = [shared.value.score(word_columns(texts[a:b])) for a, b in batches(texts)]
+            scores = [shared.value.score(features(texts[a:b])) for a, b in batches(texts)]
             yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), pa.array(np.concatenate(scores))], names=["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

@@ -64,8 +64,11 @@ def hash_runs(codes: np.ndarray, terms: np.ndarray, starts: np.ndarray, ends: np
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def hash_words(texts: list[bytes | None], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and per text the index of its first word (with the total at the end)."""
+def hash_words(texts: list[bytes | None], table: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and per text the index of its first word (with the total at the end).
+
+    With ``most``, only the first ``most`` bytes of each word count.
+    """
     lengths = np.array([len(t) + 1 if t else 1 for t in texts], dtype=np.int64)
     data = np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n", dtype=np.uint8)
     found, places, at = [], [], 0
@@ -83,6 +86,8 @@ def hash_words(texts: list[bytes | None], table: np.ndarray) -> tuple[np.ndarray
         inside = np.concatenate(([False], codes != 0, [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
+        if most:
+            ends = np.minimum(ends, starts + most)
         found.append(hash_runs(codes, _BYTE_TERMS[codes], starts, ends))
         places.append(starts + at)
         at += len(codes)

@@ -148,6 +148,17 @@ def test_classifiers_on_held_out_documents(spark, module, good, bad):
     assert module.score(table, module.fit(table, labels.limit(0))).count() == 402
 
 
+def test_toxicity_learns_stems_from_rare_forms(spark):
+    """Every toxic word (made up for the test) occurs once, and only its beginning is common to the toxic texts."""
+    texts = [" ".join([*words(i, 30), *(f"{'grobian' if i % 2 else 'blumen'}{chr(97 + i % 26)}{chr(97 + i // 26)}{end}" for end in "xyz")]) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, toxic int")
+    # Beginnings of clean texts are replaced, so that only the toxic stem tells.
+    texts = [t if i % 2 else t.replace("blumen", chr(97 + i % 23) * 2 + chr(97 + i % 19)) for i, t in enumerate(texts)]
+    table = documents(spark, texts)
+    held = [r for r in toxicity.score(table, toxicity.fit(table, labels)).collect() if zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0]
+    assert len(held) > 80 and all((r["score"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in held)
+
+
 def test_nearest_neighbours_recall_and_ties(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 16))
     vectors[100:140] = vectors[100]
