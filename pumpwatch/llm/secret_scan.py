@@ -2,9 +2,10 @@
 
 Known forms are assignments to a password-like name, access keys and long
 hexadecimal runs.  Beyond them, every long run of key-like characters is a
-candidate: a window slides over its stretches of one character class, the
-counts inside it are kept up to date, and stretches whose Shannon entropy
-reaches the class's threshold are reported.
+candidate, unless it reads like words, names or numbers: a window slides over
+its stretches of one character class, the counts inside it are kept up to date,
+and the whole candidate is reported once the Shannon entropy of one window
+reaches the class's threshold.
 """
 
 from __future__ import annotations
@@ -26,14 +27,18 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
-#: Character classes: stretches to slide over, and the least entropy in bits per character.
-_CLASSES = ((re.compile(rf"[0-9a-fA-F]{{{WINDOW},}}"), 3.0), (re.compile(rf"[A-Za-z0-9+/=]{{{WINDOW},}}"), 3.8))
-#: Random-looking text that is no secret: plain words and names joined by -, _ or /; UUIDs; counting sequences.
-_ALLOWED = re.compile(
-    r"[+/_=-]*(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Z]?[a-z]*|[A-Z]+|[0-9]+))*"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?i:.*(?:0123456789|abcdefghij|example|placeholder).*)"
+#: Character classes: stretches to slide over, and the entropy in bits per character that about 999 of 1,000 random windows of the class reach.
+_CLASSES = tuple(
+    (re.compile(f"[{chars}]{{{WINDOW},}}"), least)
+    for chars, least in (("0-9a-fA-F", 2.7), ("0-9a-z", 3.2), ("0-9A-Z", 3.2), ("A-Za-z0-9+/_=-", 3.5))
 )
+#: Random-looking text that is no secret: counting sequences and stand-ins, UUIDs, and plain words, names and numbers.
+_STAND_IN = re.compile(r"0123456789|abcdefghij|example|placeholder", re.IGNORECASE)
+_UUID = re.compile(r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])")
+_PART = re.compile(r"[A-Za-z0-9]+")
+_PLAIN = re.compile(r"(?:[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]+)*)?[0-9]*")
+#: Characters outside plain parts that a candidate needs.
+LEAST_ODD = WINDOW // 2
 _TERM = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -62,6 +67,15 @@ def random_stretches(text: str, least: float) -> Iterator[tuple[int, int]]:
         yield begin, end
 
 
+def looks_random(candidate: str) -> bool:
+    """Whether a run of key-like characters is as random as a key, and not made of plain parts."""
+    if _STAND_IN.search(candidate):
+        return False
+    if sum(len(part) for part in _PART.findall(_UUID.sub("", candidate)) if not _PLAIN.fullmatch(part)) < LEAST_ODD:
+        return False
+    return any(True for chars, least in _CLASSES for m in chars.finditer(candidate) for _ in random_stretches(m[0], least))
+
+
 def find_spans(text: str) -> list[tuple[int, int, str]]:
     """All secrets of one text as (start, kind's number, end), in listed order; positions are code points."""
     spans = []
@@ -72,9 +86,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
         part, at = run[0], run.start()
         spans += [(at + m.start(), 1, at + m.end()) for m in _ACCESS.finditer(part)]
         spans += [(at + m.start(), 2, at + m.end()) for m in _HEX.finditer(part)]
-        if not _ALLOWED.fullmatch(part):
-            found = {(at + m.start() + a, 3, at + m.start() + b) for chars, least in _CLASSES for m in chars.finditer(part) for a, b in random_stretches(m[0], least)}
-            spans += found
+        if looks_random(part):
+            spans.append((at, 3, run.end()))
     return sorted(spans)
 
 

@@ -125,6 +125,20 @@ def test_secrets_known_and_random(spark):
     assert masked[n + 4]["text"] == "see [SECRET] here" and masked[n]["text"] == 'é [SECRET]" x' and masked[0]["text"] is None
 
 
+@pytest.mark.parametrize(("extra", "length"), [("", 20), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 20), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ-_", 22), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ-_", 43)])
+def test_random_keys_are_found_whole(extra, length):
+    """Random keys made up for the test, also URL-safe ones."""
+    picked = random.Random(4)
+    keys = ["".join(picked.choices("abcdefghijklmnopqrstuvwxyz0123456789" + extra, k=length)) for _ in range(1000)]
+    whole = sum((4, 3, 4 + length) in secret_scan.find_spans(f"see {key} here") for key in keys)
+    assert whole >= 990
+
+
+def test_names_paths_and_ids_are_no_secrets():
+    for text in ("src/main/java/UserAccountBalanceView2", "users/550e8400-e29b-41d4-a716-446655440000/profile", "utf8mb4_unicode_520_ci", "-" * 60 + "a1b2", "2021-03-04_report-of-section12"):
+        assert secret_scan.find_spans(text) == []
+
+
 @pytest.mark.parametrize("entropy", [3.0, 3.8])
 def test_sliding_entropy_equals_recounting(entropy):
     text = "".join(random.Random(2).choices("abcdefghijklmnop" + "a" * 12, k=300))
