@@ -1,19 +1,25 @@
 """Find licence notices in documents by the words they share with known notices.
 
-Every line, and every text as a whole, is normalised and compared with the
-templates by the Dice coefficient of their sets of word pairs.  Two sets can
-only reach the least similarity if their sizes are close, so each template
-joins just the lines of the sizes that fit it.
+Known are short statements, file headers, SPDX lines and whole licence texts.
+A notice may stand anywhere in a text and run over lines: where the text has a
+word pair of a notice, a window as long as the notice begins, and the share of
+the notice's word pairs inside the window is its similarity.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_SIMILARITY = 0.8
-#: Word pairs of notices, counted once per fitting size, up to which the notices are broadcast; more are joined by a shuffle.
+#: Word pairs of all notices up to which they are broadcast; more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
+#: Words of so many letters are rare enough to tell which texts may hold a notice.
+LONG_WORD = 7
 
 #: Notices by SPDX licence identifier.
 NOTICES = (
@@ -33,47 +39,136 @@ NOTICES = (
 )
 
 
-def word_pairs(text: str) -> Column:
-    """The set of adjacent word pairs of a text, in lower case and without punctuation."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")), " ")
-    return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
+#: Names under which statements refer to a licence, by SPDX licence identifier.
+NAMES = (
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("Apache-2.0", "Apache 2.0 License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("GPL-2.0-only", "GNU General Public License, version 2"),
+    ("GPL-2.0-only", "GNU General Public License v2.0"),
+    ("GPL-3.0-only", "GNU General Public License, version 3"),
+    ("GPL-3.0-only", "GNU General Public License v3.0"),
+    ("LGPL-2.1-only", "GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0-only", "GNU Lesser General Public License, version 3"),
+    ("MIT", "MIT License"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+)
+_GNU_HEADER = (
+    "This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by"
+    " the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+)
+HEADERS = (
+    ("GPL-2.0-or-later", _GNU_HEADER.format(work="program", name="General Public License", version="2")),
+    ("GPL-3.0-or-later", _GNU_HEADER.format(work="program", name="General Public License", version="3")),
+    ("LGPL-2.1-or-later", _GNU_HEADER.format(work="library", name="Lesser General Public License", version="2.1")),
+    ("LGPL-3.0-or-later", _GNU_HEADER.format(work="library", name="Lesser General Public License", version="3")),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+)
+#: One file per licence, named by its identifier.
+TEXTS = Path(__file__).parent / "license_texts"
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """All known notices: licence and text."""
+    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    named = [(license, f"{opening} {name}") for license, name in NAMES for opening in ("under", "under the", "under the terms of the")]
+    every = sorted({license for license, _ in (*NOTICES, *HEADERS, *texts)})
+    return [*NOTICES, *named, *HEADERS, *texts, *((license, f"SPDX-License-Identifier: {license}") for license in every)]
+
+
+def lined_pairs(text: str) -> Column:
+    """Adjacent word pairs of a text in order, each with the line of its first word (from 1).
+
+    Words are in lower case and without punctuation; "licence" counts as "license".
+    """
+
+    def words(line: Column, at: Column) -> Column:
+        plain = F.filter(F.split(F.replace(F.lower(line), F.lit("licence"), F.lit("license")), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+        return F.transform(plain, lambda w: F.struct(w.alias("word"), (at + 1).alias("line")))
+
+    found = F.flatten(F.transform(F.split(text, "\n"), words))
+    following = F.slice(found, 2, F.greatest(F.size(found), F.lit(0)))
+    pairs = F.zip_with(found, following, lambda a, b: F.when(b.isNotNull(), F.struct(F.concat_ws(" ", a["word"], b["word"]).alias("pair"), a["line"].alias("line"))))
+    return F.filter(pairs, lambda p: p.isNotNull())
+
+
+def telling_words(notices: Iterable[tuple[list[str], int]]) -> list[str]:
+    """Words of which every text holds one that has at least so many of a notice's word pairs."""
+    chosen: set[str] = set()
+    for pairs, least in sorted(notices, key=lambda n: (len(n[0]), n[0])):
+        open_pairs = [p for p in map(str.split, pairs) if chosen.isdisjoint(p)]
+        while len(open_pairs) >= least:
+            counts = Counter(w for p in open_pairs for w in set(p))
+            word = max(counts, key=lambda w: (min(len(w), LONG_WORD), counts[w], w))
+            chosen.add(word)
+            open_pairs = [p for p in open_pairs if word not in p]
+    return sorted(chosen)
 
 
 def find_licenses(documents: DataFrame, notices: DataFrame) -> DataFrame:
-    """Notices in documents: doc_id, line (0 for the text as a whole), license, similarity.
+    """Notices in documents: doc_id, line on which the notice begins, license, similarity.
 
-    Takes (doc_id, text) and (license, notice); other columns are ignored.
-    Each line has its most similar licence, by name at equal similarity.  Null
-    and empty texts and lines of one word have no word pairs and match nothing;
-    repeated documents count once.
+    Takes (doc_id, text) and (license, notice); other columns are ignored.  Of
+    notices that overlap, the one with most word pairs in the text counts, then
+    the most similar, then the first by name.  Null and empty texts match
+    nothing; repeated documents count once.
     """
-    size = F.size("pairs")
-    close = LEAST_SIMILARITY / (2 - LEAST_SIMILARITY)
-    known = notices.select("license", word_pairs("notice").alias("pairs")).select(
-        "license",
-        F.col("pairs").alias("known"),
-        F.explode(F.sequence(F.ceil(size * close - 1e-9).cast("int"), F.floor(size / close + 1e-9).cast("int"))).alias("size"),
-    )
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).select("doc_id", (F.col("at") + 1).alias("line"), "text")
-    whole = documents.where(F.col("text").contains("\n")).select("doc_id", F.lit(0).alias("line"), "text")
-    # Fewer spaces than words in the longest notice allows: a cheap test that spares long lines the word pairs.
-    longest, held = known.agg(F.coalesce(F.max("size"), F.lit(0)), F.coalesce(F.sum(F.size("known")), F.lit(0))).first()
-    if held <= BROADCAST_PAIRS:
-        known = F.broadcast(known)
-    units = lines.unionByName(whole).where(F.size(F.split(F.trim("text"), "[^\\p{L}\\p{N}]+", longest * 4 + 8)) < longest * 4 + 8)
-    units = units.select("doc_id", "line", word_pairs("text").alias("pairs")).withColumn("size", size)
-    same = F.size(F.array_intersect("pairs", "known"))
-    return (
-        units.join(known, "size")
-        .select("doc_id", "line", "license", (2 * same / (size + F.size("known"))).alias("similarity"))
-        .where(F.col("similarity") >= LEAST_SIMILARITY)
-        .groupBy("doc_id", "line")
-        .agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license")).alias("best"))
-        .select("doc_id", "line", "best.license", (-F.col("best.order")).alias("similarity"))
+    spark = documents.sparkSession
+    known = notices.select("license", F.transform(lined_pairs("notice"), lambda p: p["pair"]).alias("pairs")).where(F.size("pairs") > 0).distinct().collect()
+    rows, telling = [], []
+    for n, (license, pairs) in enumerate(sorted(known)):
+        own = sorted(set(pairs))
+        least = -int(-LEAST_SIMILARITY * len(own) // 1)
+        telling.append((own, least))
+        rows.append((n, license, own, len(pairs), least))
+    table = spark.createDataFrame(rows, "notice int, license string, pairs array<string>, span int, least int")
+    pairs = table.select("notice", F.posexplode("pairs").alias("number", "pair"))
+    sizes = F.broadcast(table.select("notice", "license", "span", "least", F.size("pairs").alias("known")))
+    if sum(len(own) for own, _ in telling) <= BROADCAST_PAIRS:
+        pairs = F.broadcast(pairs)
+    words = "|".join(telling_words(telling)).replace("license", "licen[sc]e") or "(?!)"
+    hits = (
+        documents.where(F.lower("text").rlike(words))
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(lined_pairs("text")).alias("at", "found"))
+        .select("doc_id", "text_hash", "at", "found.line", "found.pair")
+        .join(pairs, "pair")
+        .groupBy("doc_id", "text_hash", "notice")
+        .agg(F.array_sort(F.collect_set(F.struct("at", "number", "line"))).alias("hits"))
+        .join(sizes, "notice")
+        .where(F.size("hits") >= F.col("least"))
     )
 
+    def window(hit: Column, i: Column) -> Column:
+        """The window that begins at a hit; null if it holds too few hits."""
+        inside = F.filter(F.slice("hits", i + 1, F.col("span")), lambda h: h["at"] < hit["at"] + F.col("span"))
+        same = F.size(F.array_distinct(F.transform(inside, lambda h: h["number"])))
+        enough = F.get("hits", i + F.col("least") - 1)["at"] < hit["at"] + F.col("span")
+        return F.when(enough, F.struct(
+            (-same).alias("order"), F.col("license").alias("license"),
+            hit["at"].alias("start"), F.element_at(inside, -1)["at"].alias("end"), hit["line"].alias("line"),
+        ))
+
+    def rated(w: Column) -> Column:
+        return F.struct(w["order"].alias("order"), (w["order"] / F.col("known")).alias("unlike"), *(w[c].alias(c) for c in ("license", "start", "end", "line")))
+
+    windows = F.transform(F.filter(F.transform("hits", window), lambda w: w["order"] <= -F.col("least")), rated)
+    ranked = hits.select("doc_id", "text_hash", windows.alias("windows")).where(F.size("windows") > 0)
+    ranked = ranked.groupBy("doc_id", "text_hash").agg(F.array_sort(F.flatten(F.collect_list("windows"))).alias("windows"))
+
+    def keep(kept: Column, w: Column) -> Column:
+        return F.when(F.exists(kept, lambda k: (w["start"] <= k["end"]) & (w["end"] >= k["start"])), kept).otherwise(F.concat(kept, F.array(w)))
+
+    best = F.aggregate("windows", F.slice("windows", 1, 0), keep)
+    return ranked.select("doc_id", F.explode(best).alias("w")).select("doc_id", "w.line", "w.license", (-F.col("w.unlike")).alias("similarity")).distinct()
+
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in the whole ``documents`` table."""
-    notices = spark.createDataFrame(NOTICES, "license string, notice string")
+    notices = spark.createDataFrame(known_notices(), "license string, notice string")
     return find_licenses(spark.read.parquet(f"{data_dir}/documents.parquet"), notices)

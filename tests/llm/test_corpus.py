@@ -106,11 +106,29 @@ def test_licenses(spark):
     texts = [*ODD, "text\nReleased under the MIT licence\nmore", "LICENSED under  CC BY-NC 4.0", "the licence of this text is unknown"]
     notices = spark.createDataFrame(licenses.NOTICES, "license string, notice string")
     found = [(r["doc_id"] - len(ODD), r["line"], r["license"]) for r in licenses.find_licenses(documents(spark, texts), notices).orderBy("doc_id").collect()]
-    assert found == [(1, 1, "CC-BY-NC-4.0")]
+    assert found == [(0, 2, "MIT"), (1, 1, "CC-BY-NC-4.0")]
     exact = documents(spark, [notice for _, notice in licenses.NOTICES])
     assert {r["similarity"] for r in licenses.find_licenses(exact, notices).collect()} == {1.0}
 
 
+def test_licenses_inside_paragraphs_over_lines_and_in_full(spark):
+    filler = " ".join(words(8, 40))
+    whole = {path.stem: path.read_text(encoding="utf-8") for path in licenses.TEXTS.glob("*.txt")}
+    texts = {
+        f"{filler}. This project is licensed under the MIT License. {filler}": [(1, "MIT")],
+        f"{filler}\nThis work is licensed under the GNU\nGeneral Public License,\nversion 3. {filler}": [(2, "GPL-3.0-only")],
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": [(1, "Apache-2.0")],
+        "Released under the MIT License. Licensed under CC BY 4.0.": [(1, "CC-BY-4.0"), (1, "MIT")],
+        "The license of the library and the terms of the program are under review.": [],
+    } | {f"Copyright (c) 2020 A. Author\n\n{text}\n{filler}": [(None, license)] for license, text in whole.items()}
+    notices = spark.createDataFrame(licenses.known_notices(), "license string, notice string")
+    found = {i: [] for i in range(len(texts))}
+    for r in licenses.find_licenses(documents(spark, list(texts)), notices).collect():
+        found[r["doc_id"]].append((r["line"], r["license"]))
+    for got, want in zip(found.values(), texts.values()):
+        assert [(line if want and want[0][0] else None, license) for line, license in sorted(got)] == want
+
+
 def test_secrets_known_and_random(spark):
     """All keys and passwords below are made up for the test."""
     key = "q7Zk2Lw9Xb4Tn8Vc1Rm6Yp3Hs5"
