@@ -1,7 +1,8 @@
 """Prepare a training corpus from raw documents: filter, deduplicate, decontaminate, mask secrets, encode.
 
 Every stage takes (spark, docs, data_dir) and returns the documents it keeps,
-with the columns they came with; the last stage returns token ids.  ``data_dir``
+with the columns they came with; the last stage returns token ids and a digest
+of the text that they decode to.  ``data_dir``
 holds the tables ``documents``, ``labels`` and ``benchmark``.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pumpwatch.llm import byte_pairs, decontaminate, near_duplicates, quality, secret_scan
 from pumpwatch.llm.staging import staged
@@ -39,8 +41,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts as token ids: doc_id, ids."""
-    return byte_pairs.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY))
+    """Encode the texts and decode them again: doc_id, ids, and the SHA-256 of the decoded bytes."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)
+    return byte_pairs.decode(byte_pairs.encode(docs, path), path).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -233,7 +233,14 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf001):
         after = stage(spark, docs, sf001)
         assert after.columns == docs.columns and 0.7 * before < after.count() <= before
     ids = corpus_pipeline.run(spark, sf001)
-    assert ids.columns == ["doc_id", "ids"] and ids.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 1
+    assert ids.columns == ["doc_id", "ids", "decoded_sha256"] and ids.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_last_stage_decodes_what_it_encoded(spark):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.encode_texts(spark, documents(spark, ODD), "").orderBy("doc_id").collect()
+    assert [r["decoded_sha256"] for r in rows] == [hashlib.sha256((t or "").encode()).hexdigest() for t in ODD]
 
 
 def test_report_digests(spark, sf001):
