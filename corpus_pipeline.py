@@ -24,9 +24,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    extra = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates.
+
+    Of rows with the same doc_id one stays, and of rows without a doc_id one per text.
+    """
+    extra = staged(near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"), "extra-documents")
+    repeated = staged(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    single = docs.where("doc_id IS NOT NULL").join(extra.unionByName(repeated), "doc_id", "left_anti").select(docs.columns)
+    again = docs.join(repeated, "doc_id", "left_semi").join(extra, "doc_id", "left_anti").select(docs.columns)
+    again = again.unionByName(docs.where("doc_id IS NULL"))
+    text = F.when(F.col("doc_id").isNull(), F.col("text"))
+    return single.unionByName(again.groupBy("doc_id", text.alias("own")).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -236,6 +236,16 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf001):
     assert ids.columns == ["doc_id", "ids", "decoded_sha256"] and ids.groupBy("doc_id").count().agg(F.max("count")).first()[0] == 1
 
 
+def test_repeated_rows_and_rows_without_id_stay_once(spark):
+    import corpus_pipeline
+
+    one, two, three = (" ".join(words(s, 40)) for s in (11, 12, 13))
+    rows = [(1, one), (1, one), (2, two), (3, two), (3, two), (None, three), (None, three), (None, None), (4, three + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (4, three + " end"), (None, three), (None, None)], key=str)
+
+
 def test_last_stage_decodes_what_it_encoded(spark):
     import corpus_pipeline
 
