@@ -17,6 +17,7 @@ from ..functions.values import is_positive_price, nan_to_null
 from ..operators.cleaning import clean
 from ..operators.enrich import extract_coordinates as add_coordinates
 from ..operators.enrich import join_records
+from ..operators.flatten import flatten_nested
 from ..operators.polls import classify_polls, delta_polls_after, newest_full_polls
 from ..schemas import LANDED_ENVELOPE, STATION, TIMESTAMP_FORMAT
 from ..session import scratch_path
@@ -99,7 +100,12 @@ def build_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = No
     layout the streaming jobs read), and the landed files are read back.
     """
     out = out_dir or scratch_path(spark, "envelopes")
-    env = envelopes(Feed(spark, data_dir))
+    land_envelopes(envelopes(Feed(spark, data_dir)), out)
+    return read_envelopes(spark, out)
+
+
+def land_envelopes(env: DataFrame, out: str) -> None:
+    """Write envelopes as JSON files, one per poll, in the landing layout."""
     (
         env.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -108,7 +114,15 @@ def build_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .partitionBy("feed", "batch_id")
         .json(out)
     )
-    return read_envelopes(spark, out)
+
+
+def in_landing_order(env: DataFrame) -> DataFrame:
+    """Envelopes dealt so that each feed's files are written one after the other by ``batch_id``.
+
+    A stream that takes a few files at a time picks them by age, so polls that
+    are landed together, in place of minute by minute, need this order.
+    """
+    return env.repartition("feed").sortWithinPartitions("feed", "batch_id")
 
 
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
@@ -154,6 +168,13 @@ def split_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_stations_of(envelopes(Feed(spark, data_dir)))
 
 
+def flatten_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations of landed responses with every nested field as a column, as ``location.latitude``."""
+    landed = build_envelopes(spark, data_dir)
+    rows = landed.select("poll_id", "feed", F.posexplode("stations").alias("seq", "station"))
+    return flatten_nested(rows.select("poll_id", "feed", "seq", "station.*"))
+
+
 def split_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each readable poll's price array into rows tagged with poll, feed and position."""
     return split_prices_of(envelopes(Feed(spark, data_dir)))

@@ -8,6 +8,7 @@ from pumpwatch.plans import ingest, messages, prices, publisher, records
 from pumpwatch.plans.feed import Feed
 from pumpwatch.streaming import ingest as stream_ingest
 from pumpwatch.streaming import publishers, subscriber
+from tests import bruteforce
 from tests.compare import diff, rows_of_spark
 
 
@@ -27,27 +28,24 @@ def test_change_publisher_restart_equals_uninterrupted(spark, sf001):
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_change_publisher_stream_publishes_what_it_returns(spark, request, dataset, scratch):
+def test_change_publisher_state_equals_model(spark, request, dataset, scratch):
     d = request.getfixturevalue(dataset)
-    ingest.build_envelopes(spark, d, f"{scratch}/landing")
-    publishers.run_change_stream(spark, f"{scratch}/landing", scratch)
-    published = spark.read.parquet(f"{scratch}/published")
-    same(publisher.change_publisher(spark, d), published)
-    sent = publishers.decoded_log(spark, f"{scratch}/log")
-    fields = ["feed", "batch_id", "stationcode", "fueltype", "price", "lastupdated", "brand", "address"]
-    same(sent.select(*fields), published)
-    assert not spark.read.parquet(f"{scratch}/state").isEmpty()
+    ingest.land_envelopes(ingest.in_landing_order(ingest.envelopes(Feed(spark, d))), f"{scratch}/landing")
+    publishers.run_change_stream(spark, f"{scratch}/landing", scratch, publishers.BACKLOG)
+    same(publisher.change_publisher(spark, d), publishers.published_changes(spark, scratch))
+    _, states = bruteforce.run_publisher(d)
+    last = {feed: max(b for f, b in states if f == feed) for feed, _ in states}
+    want = sorted((feed, *key, r["price"], r["batch_id"]) for feed, b in last.items() for key, r in states[feed, b].items())
+    got = publishers.current_state(spark, scratch).select("feed", "stationcode", "fueltype", "price", "batch_id").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
 
 
 def test_change_publisher_replayed_batch_publishes_nothing_twice(spark, sf001, scratch):
-    landing, out = f"{scratch}/landing", f"{scratch}/out"
-    ingest.build_envelopes(spark, sf001, landing)
-    env = ingest.read_envelopes(spark, landing)
-    publishers.change_batch(spark, env, 0, out)
-    first = spark.read.parquet(f"{out}/published").count()
-    publishers.change_batch(spark, env, 0, out)  # the same micro-batch replayed after a crash
-    assert spark.read.parquet(f"{out}/published").count() == first
-    assert first == publisher.change_publisher(spark, sf001).count()
+    env = ingest.build_envelopes(spark, sf001, f"{scratch}/landing")
+    first, rest = env.where("batch_id < 6"), env.where("batch_id >= 6")
+    for number, polls in ((0, first), (0, first), (1, rest), (1, rest)):  # each replayed, as after a crash
+        publishers.change_batch(spark, polls, number, scratch)
+    same(publisher.change_publisher(spark, sf001), publishers.published_changes(spark, scratch))
 
 
 def test_snapshot_publisher_restart_publishes_each_poll_once(spark, sf001):
