@@ -2,8 +2,8 @@
 
 Every Spark task splits its texts into pieces and encodes each distinct piece
 once: rows (word, position, token) join the merge table, every word contracts
-its leftmost pair of lowest rank, and the query repeats until no word has a
-pair left.  Decoding joins ids with the vocabulary and concatenates their bytes
+its pairs of lowest rank from the left, and the query repeats until no word has
+a pair left.  Decoding joins ids with the vocabulary and concatenates their bytes
 in order.  Nothing is shuffled, and a worker keeps a bounded store of pieces.
 """
 
@@ -25,34 +25,39 @@ from pumpwatch.llm.pretokens import PieceStore, take_runs
 from pumpwatch.llm.words import batches
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Memory that DuckDB may take in one task.
-DUCKDB_MEMORY = "256MB"
-#: Words, and ids, that one DuckDB query works on.
-_WORDS, _IDS = 20_000, 1_000_000
-
+#: Megabytes that DuckDB may take in one task.  A single word above half a megabyte gets 400 times its size.
+DUCKDB_MEMORY = 256
+#: Bytes of words, and ids, that one DuckDB query works on.
+_WORDS, _IDS = 1 << 17, 250_000
+#: Bytes of text that are encoded, and decoded again, at once.
+_TEXTS = 2 << 20
+
+#: The least rank that any pair of a word has is contracted everywhere in the word at once; where such
+#: pairs overlap, every other one from the left.  Rows are kept by key, so only the newest tokens are held.
 _MERGE = """
-WITH RECURSIVE state AS (
-  SELECT 0 AS step, word, pos, token, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos
-  FROM parts WINDOW w AS (PARTITION BY word ORDER BY pos)
-  UNION ALL
-  SELECT step + 1, word, pos, token, lead(token) OVER w, lead(pos) OVER w
+WITH RECURSIVE state(word, pos, token) USING KEY (word, pos) AS (
+  SELECT word, pos, token FROM parts
+  UNION
+  SELECT word, unnest([pos, next_pos]), unnest([merged, -1])
   FROM (
-    SELECT s.step, s.word, s.pos, CASE WHEN s.pos = b.best.pos THEN b.best.merged ELSE s.token END AS token
-    FROM state s
-    JOIN (
-      SELECT word, low, {'merged': (low >> 44)::INT, 'pos': ((low >> 22) & 4194303)::INT, 'gone': (low & 4194303)::INT} AS best
+    SELECT *, row_number() OVER (PARTITION BY word, run ORDER BY pos) AS place
+    FROM (
+      SELECT *, sum(starts) OVER (PARTITION BY word ORDER BY pos) AS run
       FROM (
-        SELECT word, min((merged::BIGINT << 44) | (pos::BIGINT << 22) | next_pos::BIGINT) AS low
-        FROM state JOIN merges ON left_token = token AND right_token = next_token
-        GROUP BY word
+        SELECT *, CASE WHEN lag(next_pos) OVER (PARTITION BY word ORDER BY pos) = pos THEN 0 ELSE 1 END AS starts
+        FROM (
+          SELECT word, pos, next_pos, merged, min(merged) OVER (PARTITION BY word) AS least
+          FROM (
+            SELECT word, pos, token, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos
+            FROM recurring.state WHERE token >= 0 AND word IN (SELECT word FROM state)
+            WINDOW w AS (PARTITION BY word ORDER BY pos)
+          ) JOIN merges ON left_token = token AND right_token = next_token
+        ) WHERE merged = least
       )
-    ) b ON s.word = b.word
-    WHERE s.pos <> b.best.gone
-  ) WINDOW w AS (PARTITION BY word ORDER BY pos)
+    )
+  ) WHERE place % 2 = 1
 )
-SELECT s.word, s.token
-FROM state s JOIN (SELECT word, max(step) AS last FROM state GROUP BY word) l ON s.word = l.word AND s.step = l.last
-ORDER BY s.word, s.pos
+SELECT word, token FROM state WHERE token >= 0 ORDER BY word, pos
 """
 
 _DECODE = """
@@ -78,7 +83,7 @@ class Codec:
             for cut in range(1, len(token)):
                 if (a := ranks.get(token[:cut])) is not None and (b := ranks.get(token[cut:])) is not None:
                     left.append(a), right.append(b), merged.append(rank)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": DUCKDB_MEMORY})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": f"{DUCKDB_MEMORY}MB", "temp_directory": ""})
         self._table("merges", left_token=left, right_token=right, merged=merged)
         self.db.register("source", pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]}))
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM source")
@@ -92,14 +97,15 @@ class Codec:
         """Ids of all pieces in order, and how many each piece has."""
         raw = [p.encode("utf-8", "surrogatepass") for p in pieces]
         ids, sizes = [], []
-        for at in range(0, len(raw), _WORDS):
-            part = raw[at : at + _WORDS]
+        for begin, end in batches(raw, _WORDS):
+            part = raw[begin:end]
             whole = np.array([self.ranks.get(p, -1) for p in part], dtype=np.int32)
             length = np.where(whole >= 0, 1, [len(p) for p in part])
             tokens = self.single[np.frombuffer(b"".join(b"\0" if w >= 0 else p for w, p in zip(whole, part)), dtype=np.uint8)]
             word = np.repeat(np.arange(len(part), dtype=np.int32), length)
             tokens = np.where(whole[word] >= 0, whole[word], tokens)
             self._table("parts", word=word, pos=(np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)).astype(np.int32), token=tokens)
+            self.db.execute(f"SET memory_limit = '{max(DUCKDB_MEMORY, 400 * len(word) >> 20)}MB'")
             found = self.db.execute(_MERGE).fetchnumpy()
             ids.append(np.asarray(found["token"], dtype=np.int32))
             sizes.append(np.bincount(np.asarray(found["word"]), minlength=len(part)))
@@ -130,29 +136,38 @@ def _vocabulary(df: DataFrame, path: str):
     return df.sparkSession.sparkContext.broadcast(Path(path).read_bytes())
 
 
+_ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
+_DECODED = pa.schema([*_ENCODED, ("decoded", pa.binary())])
+
+
+def _encode(parts: Iterator[pa.RecordBatch], packed: bytes) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        texts = part.column(1).to_pylist()
+        for begin, end in batches(texts, _TEXTS):
+            ids, lengths = _codec(packed).store.ids_of([t or "" for t in texts[begin:end]])
+            offsets = pa.array(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32))
+            names = part.column(0).slice(begin, end - begin).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([names, pa.ListArray.from_arrays(offsets, pa.array(ids))], schema=_ENCODED)
+
+
+def _decode(parts: Iterator[pa.RecordBatch], packed: bytes) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        lengths = np.nan_to_num(part.column(1).value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+        for begin, end in batches([range(n) for n in lengths.tolist()], 2 * _IDS):
+            rows = part.slice(begin, end - begin)
+            texts = _codec(packed).decode(rows.column(1).flatten().to_numpy(), lengths[begin:end])
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1).cast(_DECODED.field(1).type), pa.array(texts, pa.binary())], schema=_DECODED)
+
+
 def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Encode whole texts, without special tokens.
 
     Takes (doc_id, text) and ignores other columns; ``vocabulary`` is the path
     of a rank file on the driver.  Returns doc_id and ids; a null or empty text
-    has no ids, and repeated rows give repeated results.
+    has no ids, repeated rows give repeated results and an empty table none.
     """
     packed = _vocabulary(documents, vocabulary)
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
-
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            store = _codec(packed.value).store
-            texts = part.column(1).to_pylist()
-            for begin, end in batches(texts):
-                ids, lengths = store.ids_of([t or "" for t in texts[begin:end]])
-                offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).slice(begin, end - begin).cast(pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
-                    schema=schema,
-                )
-
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return documents.select("doc_id", "text").mapInArrow(lambda parts: _encode(parts, packed.value), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -161,24 +176,28 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     Null or empty ids decode to no bytes.
     """
     packed = _vocabulary(encoded, vocabulary)
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
+    return encoded.select("doc_id", "ids").mapInArrow(lambda parts: _decode(parts, packed.value), "doc_id long, ids array<int>, decoded binary")
+
+
+def round_trip(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """Encode whole texts and decode the ids again: doc_id, ids and decoded.
+
+    The same as :func:`decode` after :func:`encode`, in one Python worker per
+    task instead of two that each hold the vocabulary.
+    """
+    packed = _vocabulary(documents, vocabulary)
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            lengths = np.nan_to_num(part.column(1).value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-            for begin, end in batches([b"\0" * 0 if n == 0 else range(n) for n in lengths.tolist()], 2 * _IDS):
-                rows = part.slice(begin, end - begin)
-                texts = _codec(packed.value).decode(rows.column(1).flatten().to_numpy(), lengths[begin:end])
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1).cast(schema.field(1).type), pa.array(texts, pa.binary())], schema=schema)
+        return _decode(_encode(parts, packed.value), packed.value)
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document; return token counts and digests of the ids and of the decoded bytes."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return decode(encode(documents, path), path).select(
+    return round_trip(documents, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

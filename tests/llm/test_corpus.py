@@ -74,9 +74,11 @@ def test_byte_pairs_equal_the_library_and_round_trip(spark):
     reference = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
     picked = random.Random(1)
     texts = [*ODD, *("".join(picked.choices(["'", "s", "ll", " ", "  ", "\n", "é", "1", "!", "漢", "the", "ing"], k=40)) for _ in range(300))]
+    texts += ["a" * 700_000, "".join(picked.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))]  # single long words
     rows = byte_pairs.decode(byte_pairs.encode(documents(spark, texts), path), path).orderBy("doc_id").collect()
     assert [r["ids"] for r in rows] == [reference.encode_ordinary(t or "") for t in texts]
     assert [bytes(r["decoded"]) for r in rows] == [(t or "").encode() for t in texts]
+    assert byte_pairs.round_trip(documents(spark, texts), path).orderBy("doc_id").collect() == rows
 
 
 def test_token_files_read_back_by_key(spark, scratch):
