@@ -51,7 +51,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts and decode them again: doc_id, ids, and the SHA-256 of the decoded bytes."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY)
-    return byte_pairs.decode(byte_pairs.encode(docs, path), path).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_pairs.round_trip(docs, path).select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
