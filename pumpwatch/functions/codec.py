@@ -6,7 +6,8 @@ own encoder writes it).  Single quotes, truncated or otherwise invalid text,
 bare scalars and arrays holding anything but objects are rejected whole.
 
 Validation runs in the JVM: ``try_parse_json`` is a strict parser, and the
-variant's shape tells objects, arrays and scalars apart.  The record fields are
+variant's shape tells objects, arrays and scalars apart.  Valid texts that it
+gives up on are taken apart with ``from_json`` instead.  The record fields are
 then read with ``from_json``, which wraps a lone object in a one-element array,
 so one expression decodes both payload shapes.
 """
@@ -25,22 +26,27 @@ from .values import col_of, nan_to_null
 _BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,\]}])"
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-# Longer texts are taken apart first: a parsed value has a size limit of its own.
-_PARSE_LIMIT = 16_000_000
+def _wrapped(text: Column) -> Column:
+    """The text inside one more array, so that anything after its first value shows."""
+    return F.concat(F.lit("["), F.regexp_replace(text, _BARE_NAN, "$1null"), F.lit("]"))
 
 
 def _values(text: Column) -> Column:
-    """The JSON values in ``text``, comma-separated, as variants; null unless the whole text is valid."""
-    wrapped = F.concat(F.lit("["), F.regexp_replace(text, _BARE_NAN, "$1null"), F.lit("]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    """The JSON values in ``text``, comma-separated, as variants; null if it is invalid or the parser gives up."""
+    return F.try_variant_get(F.try_parse_json(_wrapped(text)), "$", "array<variant>")
 
 
-def _elements(text: Column) -> Column:
-    """The texts of a long array's elements; null unless the text is exactly one array."""
-    arrays = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>", _JSON_OPTIONS)
-    return F.when(F.size(arrays) == 1, arrays[0])
+def _taken_apart(text: Column, kind: str) -> Column:
+    """The one value of type ``kind`` that the text holds, with the values inside as text; null if it is no such value.
+
+    This reads what is valid but too much for a parsed variant: a field name
+    that repeats, or a value above its size limit.
+    """
+    values = F.from_json(_wrapped(text), f"array<{kind}>", _STRICT)
+    return F.when(F.size(values) == 1, values[0])
 
 
 def _is_object(variant: Column) -> Column:
@@ -50,8 +56,8 @@ def _is_object(variant: Column) -> Column:
 def is_json(value: str | Column = "value") -> Column:
     """Whether the text is exactly one JSON value (a bare NaN counts as a number)."""
     text = col_of(value)
-    short = F.coalesce(F.size(_values(text)) == 1, F.lit(False))
-    return F.when(F.length(text) <= _PARSE_LIMIT, short).otherwise(_elements(text).isNotNull())
+    size = F.when(_values(text).isNotNull(), F.size(_values(text))).otherwise(F.size(F.from_json(_wrapped(text), "array<string>", _STRICT)))
+    return F.coalesce(size == 1, F.lit(False))
 
 
 def json_shape(value: str | Column = "value") -> Column:
@@ -60,11 +66,14 @@ def json_shape(value: str | Column = "value") -> Column:
     values = _values(text)
     only = F.when(F.size(values) == 1, values[0])
     inside = F.try_variant_get(only, "$", "array<variant>")
-    short = F.when(_is_object(only), F.lit("object")).when(
+    parsed = F.when(_is_object(only), F.lit("object")).when(
         F.schema_of_variant(only).startswith("ARRAY") & F.forall(inside, _is_object), F.lit("array")
     )
-    long = F.when(F.forall(_elements(text), lambda e: _is_object(_values(e)[0])), F.lit("array"))
-    return F.when(F.length(text) <= _PARSE_LIMIT, short).otherwise(long)
+    objects = _taken_apart(text, "array<map<string,string>>")
+    apart = F.when(_taken_apart(text, "map<string,string>").isNotNull(), F.lit("object")).when(
+        F.forall(objects, lambda o: o.isNotNull()), F.lit("array")
+    )
+    return F.when(values.isNotNull(), parsed).otherwise(apart)
 
 
 def record_array(value: str | Column = "value") -> Column:

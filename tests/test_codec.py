@@ -43,12 +43,23 @@ def test_json_shape(spark):
     assert got == [s for _, s in CASES]
 
 
-def test_long_arrays_follow_the_same_rules(spark, monkeypatch):
-    """Texts beyond the parser's limit are judged element by element, with the same outcome for arrays."""
-    monkeypatch.setattr(codec, "_PARSE_LIMIT", -1)
-    df = spark.createDataFrame([(v,) for v, _ in CASES], "value string")
+def test_texts_that_are_taken_apart_follow_the_same_rules(spark, monkeypatch):
+    """What the parser gives up on is judged by ``from_json``, with the same outcome."""
+    monkeypatch.setattr(codec, "_values", lambda text: F.lit(None).cast("array<variant>"))
+    cases = [*CASES, ('{"a": {"b": 1,}}', None), ('{"a": Infinity}', None), ("[[{}]]", None), ('["{}"]', None), ('{"a": [{"b": None}]}', None), ('{"a": 01}', None)]
+    df = spark.createDataFrame([(v,) for v, _ in cases], "value string")
     got = [r["s"] for r in df.select(json_shape("value").alias("s")).collect()]
-    assert got == [s if s == "array" else None for _, s in CASES]
+    assert list(zip(cases, got)) == [(c, c[1]) for c in cases]
+
+
+def test_repeated_fields_and_long_objects_are_records(spark):
+    twice = '{"stationcode": "1", "stationcode": "2", "price": 3}'
+    df = spark.createDataFrame([(0, twice), (1, f"[{twice}, {{}}]"), (2, twice + "}")], "n int, value string")
+    long = F.concat(F.lit('{"stationcode": "3", "extra": "'), F.repeat(F.lit("x"), F.lit(17_000_000)), F.lit('"}'))
+    df = df.unionByName(spark.range(1).select(F.lit(3).alias("n"), long.alias("value")))
+    got = df.select("n", json_shape("value").alias("shape"), codec.is_json("value").alias("valid"), record_array("value")["stationcode"].alias("codes")).orderBy("n").collect()
+    assert [tuple(r)[:3] for r in got] == [(0, "object", True), (1, "array", True), (2, None, False), (3, "object", True)]
+    assert [r["codes"] for r in got][::3] == [["2"], ["3"]]
 
 
 def test_decode_messages_rules(spark):
