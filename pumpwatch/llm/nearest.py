@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pumpwatch.llm.staging import staged
 
 CURVES, RANGES, DIMENSIONS, BITS = 12, 20, 6, 5
+#: Vectors that a range holds at least, about; a table with no more has one range and exact results.
+LEAST = 50
 #: Vectors of one range that one task compares with queries at once.
 CHUNK = 20_000
 
@@ -111,8 +113,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5) -> Data
 
     keyed = staged(groups.select("first", "vector").mapInPandas(_keys, "first long, width int, curve int, key long"), "curve-keys")
     edges = keyed.groupBy("width", "curve").agg(
-        F.percentile_approx("key", [i / RANGES for i in range(1, RANGES)], 10_000).alias("edges"), F.ceil(F.count("*") / RANGES / CHUNK).alias("chunks")
+        F.percentile_approx("key", [i / RANGES for i in range(1, RANGES)], 10_000).alias("edges"),
+        F.ceil(F.count("*") / RANGES / CHUNK).alias("chunks"), F.ceil(RANGES * LEAST / F.count("*")).alias("step"),
     )
+    # Few vectors have fewer ranges, and no key ends two ranges, so none of those between others is empty.
+    thinned = F.filter("edges", lambda _, i: (i + 1) % F.col("step") == 0)
+    edges = edges.select("width", "curve", "chunks", F.array_distinct(thinned).alias("edges"))
     placed = keyed.join(F.broadcast(edges), ["width", "curve"]).withColumn("range", F.size(F.filter("edges", lambda e: e < F.col("key"))))
     wanted = member.join(queries.select("vec_id").distinct(), "vec_id").select("first").distinct()
     vector = groups.select("first", "vector")

@@ -218,6 +218,20 @@ PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><b
 </article><aside>More</aside><footer>&copy; Site</footer></body></html>"""
 
 
+@pytest.mark.parametrize("n", [2, 4, 6, 12, 30, 60])
+def test_small_tables_have_all_their_neighbours(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 8))
+    if n == 30:
+        vectors[5:] = vectors[5:8].repeat(9, axis=0)[:25] * np.linspace(1, 2, 25)[:, None]  # many with the same direction
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, table).groupBy("query_id").agg(F.count("*").alias("n"), F.max("score").alias("best")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -2)
+    assert sorted(r["query_id"] for r in found) == list(range(n))
+    assert all(r["n"] == min(5, n - 1) and abs(r["best"] - scores[r["query_id"]].max()) < 1e-9 for r in found)
+
+
 def test_page_text(spark):
     article = "A & B\n\nIt was the best of days, and the sun was on the hills as it had been before.\n\nShort."
     plain = re.sub("</?article>", "", PAGE)
