@@ -31,14 +31,14 @@ STOP_WORDS = frozenset(
 )
 LONG_WORDS, LEAST_STOP_SHARE, MOST_LINKED = 12, 0.2, 0.5
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|[^<]+|<""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|[^<]+|<""", re.S)
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead
     title tr ul""".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_RAW = frozenset("script style textarea title noscript template iframe svg math object select xmp".split())
+_RAW = frozenset("script style textarea title noscript template iframe svg object select xmp".split())
 _LEFT_OUT = frozenset("aside button dialog footer form head menu nav".split())
 #: Words in a part's class, id or role that say it isn't the article.
 _NOTICES = frozenset(
@@ -46,6 +46,15 @@ _NOTICES = frozenset(
     footer masthead menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social
     sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words that only say which piece of a page a class name means, as in ``comment-list``.
+_PIECES = frozenset(
+    """area bar block body bottom box button buttons container content form group header inner item items left link links
+    list main page post right row section site text title top wrap wrapper""".split()
+)
+#: The commonest particles of Chinese and Japanese, which are written without spaces.
+_PARTICLES = frozenset("的是了不在有我他这和就也都のはをにがでとた")
+_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
+LONG_UNSPACED, LEAST_PARTICLES = 20, 0.05
 _MARK = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
@@ -63,8 +72,8 @@ def _is_left_out(name: str, rest: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "article", "main") or not rest:
         return False
-    words = {w for m in _MARK.findall(rest) for w in re.split(r"[^a-z0-9]+", m.lower())}
-    return bool(words & _NOTICES) or bool(_HIDDEN.search(rest))
+    names = (re.split(r"[^a-z0-9]+", n) for m in _MARK.findall(rest) for n in m.lower().strip("\"'").split())
+    return any(_NOTICES.intersection(n) and _NOTICES.union(_PIECES).issuperset(filter(None, n)) for n in names) or bool(_HIDDEN.search(rest))
 
 
 def blocks(page: str) -> list[Block]:
@@ -117,9 +126,13 @@ def blocks(page: str) -> list[Block]:
 
 
 def _judge(block: Block) -> bool | None:
+    """Whether a block is text by its links, length and stop words; None if that leaves it open."""
     words = re.findall(r"[^\W\d_]+", block.text.lower())
-    if block.linked > MOST_LINKED * len(block.text):
+    if block.linked > MOST_LINKED * len(block.text) and not block.article:
         return False
+    unspaced = _UNSPACED.findall(block.text)
+    if len(unspaced) >= LONG_UNSPACED and sum(c in _PARTICLES for c in unspaced) >= LEAST_PARTICLES * len(unspaced):
+        return True
     stops = sum(w in STOP_WORDS for w in words)
     return True if len(words) >= LONG_WORDS and stops >= LEAST_STOP_SHARE * len(words) else None
 

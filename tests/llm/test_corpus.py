@@ -311,3 +311,19 @@ def test_open_group_of_variants_keeps_its_late_links(spark):
     assert group[120] == group[7] and len(set(group)) > 60
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
     assert got == dict(enumerate(group))
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [  # made-up pages
+        ("<article><p title=don't>It was the best of days.</p><p>It's over.</p></article>", "It was the best of days.\n\nIt's over."),
+        ("<article><p>It was the best of all the days that we had in the hills and by the sea.</p><p><a href='/x'>All the sources</a></p></article>",
+         "It was the best of all the days that we had in the hills and by the sea.\n\nAll the sources"),
+        ("<article><p class='share-price big'>The share rose to 3.</p><div class='comment-list'>No!</div><div class=cookie-notice>OK?</div></article>", "The share rose to 3."),
+        ("<article><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>", "So a=2 holds."),
+        ("<body><div>首页</div><p>这是一个关于山和海的故事，我们在那里过了很久，天气也很好，大家都不想回家。</p></body>",
+         "首页\n\n这是一个关于山和海的故事，我们在那里过了很久，天气也很好，大家都不想回家。"),
+    ],
+)
+def test_page_text_is_not_lost(page, text):
+    assert html_text.main_text(page) == text
