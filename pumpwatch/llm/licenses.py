@@ -1,15 +1,19 @@
 """Find licence notices in documents by the words they share with known notices.
 
 Known are short statements, file headers, SPDX lines and whole licence texts.
-A notice may stand anywhere in a text and run over lines: where the text has a
-word pair of a notice, a window as long as the notice begins, and the share of
-the notice's word pairs inside the window is its similarity.
+A notice may stand anywhere in a text and run over lines, so it is compared with
+windows of the text.  Similarity is the Dice coefficient of their word pairs:
+twice the shared pairs by the pairs of both, repeated pairs counted.  It bounds
+a window's length and the pairs it has to share, so most notices are ruled out
+before any window is rated.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from fractions import Fraction
+from math import ceil, floor
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +45,7 @@ NOTICES = (
 
 #: Names under which statements refer to a licence, by SPDX licence identifier.
 NAMES = (
+    ("Apache-1.1", "Apache License, Version 1.1"),
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License 2.0"),
     ("Apache-2.0", "Apache 2.0 License"),
@@ -49,6 +54,7 @@ NAMES = (
     ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("GPL-1.0-only", "GNU General Public License, version 1"),
     ("GPL-2.0-only", "GNU General Public License, version 2"),
     ("GPL-2.0-only", "GNU General Public License v2.0"),
     ("GPL-3.0-only", "GNU General Public License, version 3"),
@@ -78,8 +84,9 @@ def known_notices() -> list[tuple[str, str]]:
     """All known notices: licence and text."""
     texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
     named = [(license, f"{opening} {name}") for license, name in NAMES for opening in ("under", "under the", "under the terms of the")]
-    every = sorted({license for license, _ in (*NOTICES, *HEADERS, *texts)})
-    return [*NOTICES, *named, *HEADERS, *texts, *((license, f"SPDX-License-Identifier: {license}") for license in every)]
+    every = sorted({license for license, _ in (*NOTICES, *NAMES, *HEADERS, *texts)})
+    # Without "SPDX", so that the identifier weighs enough to tell licences apart.
+    return [*NOTICES, *named, *HEADERS, *texts, *((license, f"License-Identifier: {license}") for license in every)]
 
 
 def lined_pairs(text: str) -> Column:
@@ -111,61 +118,98 @@ def telling_words(notices: Iterable[tuple[list[str], int]]) -> list[str]:
     return sorted(chosen)
 
 
-def find_licenses(documents: DataFrame, notices: DataFrame) -> DataFrame:
-    """Notices in documents: doc_id, line on which the notice begins, license, similarity.
+def length_bounds(pairs: int) -> tuple[int, int]:
+    """Fewest pairs that a similar window shares with a notice of so many, and most that it may hold."""
+    ratio = Fraction(str(LEAST_SIMILARITY)) / (2 - Fraction(str(LEAST_SIMILARITY)))
+    return ceil(pairs * ratio), floor(pairs / ratio)
 
-    Takes (doc_id, text) and (license, notice); other columns are ignored.  Of
-    notices that overlap, the one with most word pairs in the text counts, then
-    the most similar, then the first by name.  Null and empty texts match
-    nothing; repeated documents count once.
+
+def similar_windows(documents: DataFrame, notices: DataFrame) -> DataFrame:
+    """Windows of texts that resemble a notice: doc_id, text_hash and an array of windows per notice.
+
+    A window begins where no pair before it could raise its similarity, and ends
+    where its similarity is greatest.  So the most similar window of a text is
+    always among them.
     """
     spark = documents.sparkSession
     known = notices.select("license", F.transform(lined_pairs("notice"), lambda p: p["pair"]).alias("pairs")).where(F.size("pairs") > 0).distinct().collect()
-    rows, telling = [], []
+    rows, telling, shared = [], [], []
     for n, (license, pairs) in enumerate(sorted(known)):
-        own = sorted(set(pairs))
-        least = -int(-LEAST_SIMILARITY * len(own) // 1)
-        telling.append((own, least))
-        rows.append((n, license, own, len(pairs), least))
-    table = spark.createDataFrame(rows, "notice int, license string, pairs array<string>, span int, least int")
-    pairs = table.select("notice", F.posexplode("pairs").alias("number", "pair"))
-    sizes = F.broadcast(table.select("notice", "license", "span", "least", F.size("pairs").alias("known")))
-    if sum(len(own) for own, _ in telling) <= BROADCAST_PAIRS:
+        least, longest = length_bounds(len(pairs))
+        rows.append((n, license, len(pairs), least, longest))
+        telling.append((sorted(pairs), least))
+        shared.extend((n, pair, times) for pair, times in Counter(pairs).items())
+    sizes = F.broadcast(spark.createDataFrame(rows, "notice int, license string, known int, least int, longest int"))
+    pairs = spark.createDataFrame(shared, "notice int, pair string, times int")
+    if len(shared) <= BROADCAST_PAIRS:
         pairs = F.broadcast(pairs)
     words = "|".join(telling_words(telling)).replace("license", "licen[sc]e") or "(?!)"
+    whole_word = f"(?<![a-z0-9])(?:{words})(?![a-z0-9])"
+
+    def linked(place: Column, i: Column) -> Column:
+        """A place with those between which its pair occurs as often as in the notice."""
+        before = F.coalesce(F.get("places", i - F.col("times"))["at"], F.lit(-1))
+        return F.struct(place["at"].alias("at"), before.alias("before"), F.get("places", i + F.col("times"))["at"].alias("after"), place["line"].alias("line"))
+
+    text = ["doc_id", "text_hash", "notice"]
     hits = (
-        documents.where(F.lower("text").rlike(words))
+        documents.where(F.lower("text").rlike(whole_word))
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(lined_pairs("text")).alias("at", "found"))
         .select("doc_id", "text_hash", "at", "found.line", "found.pair")
         .join(pairs, "pair")
-        .groupBy("doc_id", "text_hash", "notice")
-        .agg(F.array_sort(F.collect_set(F.struct("at", "number", "line"))).alias("hits"))
+        .groupBy(*text, "pair", "times")
+        .agg(F.array_sort(F.collect_set(F.struct("at", "line"))).alias("places"))
+        .select(*text, F.transform("places", linked).alias("places"))
+        .groupBy(*text)
+        .agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("hits"))
         .join(sizes, "notice")
         .where(F.size("hits") >= F.col("least"))
     )
 
     def window(hit: Column, i: Column) -> Column:
-        """The window that begins at a hit; null if it holds too few hits."""
-        inside = F.filter(F.slice("hits", i + 1, F.col("span")), lambda h: h["at"] < hit["at"] + F.col("span"))
-        same = F.size(F.array_distinct(F.transform(inside, lambda h: h["number"])))
-        enough = F.get("hits", i + F.col("least") - 1)["at"] < hit["at"] + F.col("span")
-        return F.when(enough, F.struct(
-            (-same).alias("order"), F.col("license").alias("license"),
-            hit["at"].alias("start"), F.element_at(inside, -1)["at"].alias("end"), hit["line"].alias("line"),
-        ))
-
-    def rated(w: Column) -> Column:
-        return F.struct(w["order"].alias("order"), (w["order"] / F.col("known")).alias("unlike"), *(w[c].alias(c) for c in ("license", "start", "end", "line")))
-
-    windows = F.transform(F.filter(F.transform("hits", window), lambda w: w["order"] <= -F.col("least")), rated)
-    ranked = hits.select("doc_id", "text_hash", windows.alias("windows")).where(F.size("windows") > 0)
-    ranked = ranked.groupBy("doc_id", "text_hash").agg(F.array_sort(F.flatten(F.collect_list("windows"))).alias("windows"))
+        """The best window that begins at a hit; null if it cannot be similar enough."""
+        end = hit["at"] + F.col("longest")
+        last = F.get("hits", i - 1)
+        begins = (i == 0) | (last["at"] < hit["at"] - 1) | F.coalesce(last["after"] < end, F.lit(False))
+        enough = F.get("hits", i + F.col("least") - 1)["at"] < end
+
+        def rate(state: Column, h: Column) -> Column:
+            same = state["same"] + (h["before"] < hit["at"]).cast("int")
+            similarity = 2 * same / (h["at"] - hit["at"] + 1 + F.col("known"))
+            rated = F.struct(similarity.alias("similarity"), (-h["at"]).alias("end"), same.alias("same"))
+            return F.struct(same.alias("same"), F.greatest(state["best"], rated).alias("best"))
+
+        none = F.struct(F.lit(0.0).alias("similarity"), F.lit(0).alias("end"), F.lit(0).alias("same"))
+        inside = F.filter(F.slice("hits", i + 1, F.col("longest")), lambda h: h["at"] < end)
+        best = F.aggregate(inside, F.struct(F.lit(0).alias("same"), none.alias("best")), rate, lambda s: s["best"])
+        return F.when(begins & enough, F.struct(best.alias("best"), hit["at"].alias("start"), hit["line"].alias("line")))
+
+    def ranked(w: Column) -> Column:
+        """Fields in the order in which windows count."""
+        return F.struct(
+            (-w["best"]["same"]).alias("order"), (-w["best"]["similarity"]).alias("unlike"), F.col("license").alias("license"),
+            w["start"].alias("start"), (-w["best"]["end"]).alias("end"), w["line"].alias("line"),
+        )
+
+    windows = F.transform(F.filter(F.transform("hits", window), lambda w: w["best"]["similarity"] >= LEAST_SIMILARITY), ranked)
+    return hits.select("doc_id", "text_hash", windows.alias("windows")).where(F.size("windows") > 0)
+
+
+def find_licenses(documents: DataFrame, notices: DataFrame) -> DataFrame:
+    """Notices in documents: doc_id, line on which the notice begins, license, similarity.
+
+    Takes (doc_id, text) and (license, notice); other columns are ignored.  Of
+    notices that overlap, the one that shares most word pairs with the text
+    counts, then the most similar, then the first by name.  Null and empty texts
+    match nothing, nor does an empty table; repeated documents count once.
+    """
+    found = similar_windows(documents, notices).groupBy("doc_id", "text_hash").agg(F.array_sort(F.flatten(F.collect_list("windows"))).alias("windows"))
 
     def keep(kept: Column, w: Column) -> Column:
         return F.when(F.exists(kept, lambda k: (w["start"] <= k["end"]) & (w["end"] >= k["start"])), kept).otherwise(F.concat(kept, F.array(w)))
 
     best = F.aggregate("windows", F.slice("windows", 1, 0), keep)
-    return ranked.select("doc_id", F.explode(best).alias("w")).select("doc_id", "w.line", "w.license", (-F.col("w.unlike")).alias("similarity")).distinct()
+    return found.select("doc_id", F.explode(best).alias("w")).select("doc_id", "w.line", "w.license", (-F.col("w.unlike")).alias("similarity")).distinct()
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

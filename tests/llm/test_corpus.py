@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -131,6 +132,29 @@ def test_licenses_inside_paragraphs_over_lines_and_in_full(spark):
         assert [(line if want and want[0][0] else None, license) for line, license in sorted(got)] == want
 
 
+def test_license_similarity_equals_dice_over_all_windows(spark):
+    """Texts of few different words, so that pairs repeat inside windows and notices."""
+    picked = random.Random(5)
+    notices = [" ".join(picked.choices("abc", k=k)) for k in (3, 5, 8, 13)]
+    texts = [" ".join(picked.choices("abcd", k=picked.randrange(40))) for _ in range(150)] + ["Released under the MIT", "under the ISC license"]
+    notices.append("Released under the MIT License.")
+
+    def pairs(text):
+        found = re.findall(r"\w+", text.lower())
+        return list(zip(found, found[1:]))
+
+    def best(text, notice):
+        own, known = pairs(text), Counter(pairs(notice))
+        windows = (own[a:b] for a in range(len(own)) for b in range(a + 1, len(own) + 1))
+        return max((2 * (Counter(w) & known).total() / (len(w) + known.total()) for w in windows), default=0)
+
+    want = {(i, n): s for i, t in enumerate(texts) for n in notices if (s := best(t, n)) >= licenses.LEAST_SIMILARITY}
+    rows = licenses.similar_windows(documents(spark, texts), spark.createDataFrame([(n, n) for n in notices], "license string, notice string"))
+    got = {(r["doc_id"], w["license"]): -min(v["unlike"] for v in r["windows"]) for r in rows.collect() for w in r["windows"]}
+    assert got == want and len(want) > 50
+    assert got[150, notices[-1]] == 6 / 7
+
+
 def test_secrets_known_and_random(spark):
     """All keys and passwords below are made up for the test."""
     key = "q7Zk2Lw9Xb4Tn8Vc1Rm6Yp3Hs5"
