@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.timeparse import parse_lastupdated
 from ..operators.cleaning import clean
 from ..operators.latest import keep_last
+from ..operators.running import carry_over_days
 from ..schemas import KEY
 from .feed import Feed
 from .records import usable_records
@@ -74,13 +75,12 @@ def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and fuel, the valid price changes in arrival order with the price each replaced."""
-    recs = clean_usable_records(Feed(spark, data_dir))
-    w = Window.partitionBy(*KEY).orderBy(*ARRIVAL)
-    prev = F.lag("price").over(w)
-    first = F.row_number().over(w) == 1
+    last_price = F.max_by("price", F.struct(*ARRIVAL))
+    recs = carry_over_days(clean_usable_records(Feed(spark, data_dir)), KEY, last_price, F.last)
+    w = Window.partitionBy(*KEY, "day").orderBy(*ARRIVAL)
     return (
-        recs.withColumns({"prev_price": prev, "_first": first})
-        .where(F.col("_first") | (F.col("price") != F.col("prev_price")))
+        recs.withColumn("prev_price", F.coalesce(F.lag("price").over(w), "carried"))
+        .where(F.col("prev_price").isNull() | (F.col("price") != F.col("prev_price")))
         .select("stationcode", "fueltype", "poll_id", "seq", "station_seq", "price", "prev_price", "lastupdated")
     )
 
@@ -115,9 +115,10 @@ def late_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(feed.readable.select("poll_id", "landed_at"), "poll_id")
         .withColumn("ts", parse_lastupdated("lastupdated"))
     )
-    w = Window.partitionBy(*KEY).orderBy("landed_at", "poll_id", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*KEY, "day").orderBy("landed_at", "poll_id", "seq").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn("prev_max", F.max("ts").over(w))
+        carry_over_days(rows, KEY, F.max("ts"), F.max)
+        .withColumn("prev_max", F.greatest(F.max("ts").over(w), "carried"))
         .where(F.col("ts").isNotNull() & (F.col("ts") < F.col("prev_max")))
         .select("poll_id", "seq", "stationcode", "fueltype", "ts", "prev_max")
     )
