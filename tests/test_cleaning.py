@@ -37,3 +37,17 @@ def test_cleaning_keeps_rows_0_and_8(spark):
     out = clean(join_records(pr, st, "left"))
     assert "code" not in out.columns
     assert sorted(r["seq"] for r in out.collect()) == [0, 8]
+
+
+def test_join_counts_copies_of_a_retried_landing_once(spark):
+    prices = [(1, 0, "01", "DL", 2.0, "x"), (1, 1, None, "DL", 3.0, "x"), (1, 2, "9", "DL", 4.0, "x"), (2, 0, "01", "DL", 5.0, "x")]
+    stations = [(1, n, "b", str(n), "B", code, "n", "a", (1.0, 2.0), True) for n, code in enumerate(["01", None, "01"])]
+    pr = spark.createDataFrame(prices * 3, "poll_id long, seq int, stationcode string, fueltype string, price double, lastupdated string")
+    st = spark.createDataFrame(
+        stations * 2,
+        "poll_id long, seq int, brandid string, stationid string, brand string, code string, name string, address string, "
+        "location struct<latitude:double,longitude:double>, isAdBlueAvailable boolean",
+    )
+    rows = {how: sorted(join_records(pr, st, how).select("price", "stationid").collect(), key=str) for how in ("inner", "left")}
+    assert [tuple(r) for r in rows["inner"]] == [(2.0, "0"), (2.0, "2")]
+    assert [tuple(r) for r in rows["left"]] == [(2.0, "0"), (2.0, "2"), (3.0, None), (4.0, None), (5.0, None)]

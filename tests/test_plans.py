@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pumpwatch.plans import ingest, messages, prices, publisher, records, state
@@ -41,3 +43,18 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_latest_price_reduces_before_the_shuffle(spark, sf001):
     text = plan_text(prices.latest_by_key(spark, sf001))
     assert text.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize(
+    "job", [records.clean_records, records.integrate_polls, records.dedup_first_observation_job, publisher.encode_change_records], ids=lambda j: j.__name__
+)
+def test_records_are_shuffled_by_poll_only(spark, sf001, job):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = plan_text(job(spark, sf001))
+    finally:
+        spark.conf.set(key, before)
+    assert "Exchange hashpartitioning(poll_id" in text
+    assert not re.search(r"Exchange hashpartitioning\(\w+#\d+L?, \D", text)
