@@ -280,8 +280,12 @@ def duplicate_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price rows of readable polls whose station code has no station in the same poll."""
     feed = Feed(spark, data_dir)
-    prices = feed.prices.where(F.col("stationcode").isNotNull()).join(
-        feed.readable.select("poll_id", "feed"), "poll_id"
+    # Dealt by the columns that the stations are looked up by, so that they are shuffled once.
+    prices = (
+        feed.landed_prices.where(F.col("stationcode").isNotNull())
+        .select("poll_id", "seq", "stationcode", "fueltype")
+        .repartition("poll_id", "stationcode")
+        .distinct()
     )
     # Existence of a station code needs two columns; copies do not matter, so
     # read them from the raw table and let the scan prune everything else.
@@ -290,6 +294,8 @@ def orphan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("poll_id"), F.col("code").alias("stationcode"))
         .where(F.col("stationcode").isNotNull())
     )
-    return prices.join(codes, ["poll_id", "stationcode"], "left_anti").select(
-        "feed", "poll_id", "seq", "stationcode", "fueltype"
+    return (
+        prices.join(codes, ["poll_id", "stationcode"], "left_anti")
+        .join(feed.readable.select("poll_id", "feed"), "poll_id")
+        .select("feed", "poll_id", "seq", "stationcode", "fueltype")
     )

@@ -58,3 +58,7 @@ def test_records_are_shuffled_by_poll_only(spark, sf001, job):
         spark.conf.set(key, before)
     assert "Exchange hashpartitioning(poll_id" in text
     assert not re.search(r"Exchange hashpartitioning\(\w+#\d+L?, \D", text)
+
+
+def test_orphan_prices_shuffle_only_what_they_return(spark, sf001):
+    assert "lastupdated" not in plan_text(ingest.orphan_prices(spark, sf001))
