@@ -200,9 +200,9 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per readable poll: stations and prices received, records joined, records that survive cleaning."""
     feed = Feed(spark, data_dir)
     polls = feed.readable.select("poll_id", "feed", "batch_id")
-    st = feed.stations.groupBy("poll_id").agg(F.count(F.lit(1)).alias("stations"))
-    pr = feed.prices.groupBy("poll_id").agg(F.count(F.lit(1)).alias("prices"))
-    records = join_records(feed.prices, feed.stations, "inner")
+    st = feed.landed_stations.groupBy("poll_id").agg(F.count_distinct("seq").alias("stations"))
+    pr = feed.landed_prices.groupBy("poll_id").agg(F.count_distinct("seq").alias("prices"))
+    records = join_records(feed.landed_prices, feed.landed_stations, "inner")
     joined = records.groupBy("poll_id").agg(F.count(F.lit(1)).alias("joined"))
     cleaned = clean(records).groupBy("poll_id").agg(F.count(F.lit(1)).alias("clean"))
     out = polls

@@ -62,3 +62,7 @@ def test_records_are_shuffled_by_poll_only(spark, sf001, job):
 
 def test_orphan_prices_shuffle_only_what_they_return(spark, sf001):
     assert "lastupdated" not in plan_text(ingest.orphan_prices(spark, sf001))
+
+
+def test_record_counts_count_positions(spark, sf001):
+    assert plan_text(ingest.record_counts(spark, sf001)).count("ReadSchema: struct<poll_id:bigint,seq:int>") == 2
