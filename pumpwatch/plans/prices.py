@@ -17,6 +17,7 @@ from ..operators.cleaning import clean
 from ..operators.latest import keep_last
 from ..operators.running import carry_over_days
 from ..schemas import KEY
+from ..sinks import staged
 from .feed import Feed
 from .records import usable_records
 
@@ -89,11 +90,12 @@ def price_spread_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fuel type and UTC day, the lowest, median and highest current valid price across stations.
 
     Each station's last price of a day holds until its next day with a record,
-    so only one row per station, fuel and day is carried forward.
+    so only one row per station, fuel and day is kept and carried forward.
     """
     records = clean_usable_records(Feed(spark, data_dir)).where(F.col("landed_at").isNotNull())
     daily = keep_last(records.withColumn("day", F.to_date("landed_at")), [*KEY, "day"], ARRIVAL).select(*KEY, "day", "price")
-    end = records.agg(F.date_add(F.to_date(F.max("landed_at")), 1).alias("end")).scalar()
+    daily = staged(daily, "price_spread")
+    end = daily.agg(F.date_add(F.max("day"), 1).alias("end")).scalar()
     until = F.coalesce(F.lead("day").over(Window.partitionBy(*KEY).orderBy("day")), "end")
     return (
         daily.withColumn("end", end)
