@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.values import col_of
 from ..operators.latest import keep_first, keep_last
 from ..schemas import KEY
+from ..sinks import staged
 from .feed import Feed
 from .prices import ARRIVAL, clean_usable_records
 
@@ -29,8 +30,8 @@ def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     days; only one row per day is carried from day to day.
     """
     records = clean_usable_records(Feed(spark, data_dir)).where("landed_at IS NOT NULL").select(*KEY, *ARRIVAL, "price")
-    records = keep_last(records, [*KEY, "landed_at"], ["poll_id", "seq", "station_seq"]).withColumn("day", F.to_date("landed_at"))
-    last_day = records.agg(F.max("day").alias("day")).scalar()
+    records = records.withColumn("day", F.to_date("landed_at")).repartition(*KEY, "day")
+    records = keep_last(records, [*KEY, "day", "landed_at"], ["poll_id", "seq", "station_seq"])
     in_day = Window.partitionBy(*KEY, "day").orderBy("landed_at")
     until = F.coalesce(_micros(F.lead("landed_at").over(in_day)), _micros(F.date_add("day", 1)))
     days = (
@@ -42,6 +43,8 @@ def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.col("price") * F.col("held")).alias("weighted"), F.sum("held").alias("held"),
         )
     )
+    days = staged(days, "price_bars")
+    last_day = days.agg(F.max("day").alias("day")).scalar()
     by_day = Window.partitionBy(*KEY).orderBy("day")
     before = _micros("first.landed_at") - _micros("day")
     carried = F.when(before > 0, F.lag("close_price").over(by_day))

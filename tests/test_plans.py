@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from pumpwatch.plans import exports, ingest, messages, prices, publisher, records, state
+from pumpwatch.plans import analysis, exports, ingest, messages, prices, publisher, records, state
 
 
 def plan_text(df) -> str:
@@ -68,6 +68,6 @@ def test_record_counts_count_positions(spark, sf001):
     assert plan_text(ingest.record_counts(spark, sf001)).count("ReadSchema: struct<poll_id:bigint,seq:int>") == 2
 
 
-@pytest.mark.parametrize("job", [exports.export_new_prices, prices.price_spread_by_fuel], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [analysis.daily_price_bars, exports.export_new_prices, prices.price_spread_by_fuel], ids=lambda j: j.__name__)
 def test_cleaned_records_are_computed_once(spark, sf001, job):
     assert "price_records" not in plan_text(job(spark, sf001))
