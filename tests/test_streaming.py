@@ -69,3 +69,11 @@ def test_landed_envelopes_keep_microseconds_and_types(spark, sf001):
     assert dict(landed.dtypes)["batch_id"] == "bigint"
     assert landed.join(polls.withColumnRenamed("landed_at", "exact").select("poll_id", "exact"), "poll_id").where("landed_at <> exact").isEmpty()
     assert dict(publishers.snapshot_publisher(spark, sf001).dtypes)["batch_id"] == "bigint"
+
+
+def test_replayed_ingest_batch_replaces_its_rows(spark, sf001, scratch):
+    ingest.land_backlog(ingest.envelopes(Feed(spark, sf001)), f"{scratch}/landing")
+    env = ingest.read_envelopes(spark, f"{scratch}/landing")
+    for number, polls in ((0, "batch_id < 6"), (0, "batch_id < 6"), (1, "batch_id >= 6"), (1, "batch_id >= 6")):
+        stream_ingest.ingest_batch(env.where(polls), number, scratch)
+    same(records.integrate_polls(spark, sf001).select(*stream_ingest.RECORD_OUT), spark.read.parquet(f"{scratch}/records"))
