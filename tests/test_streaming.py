@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from pumpwatch.plans import ingest, messages, prices, publisher, records
@@ -71,6 +73,24 @@ def test_landed_envelopes_keep_microseconds_and_types(spark, sf001):
     assert dict(publishers.snapshot_publisher(spark, sf001).dtypes)["batch_id"] == "bigint"
 
 
+def folders(path: str) -> int:
+    return len(list(Path(path).glob("*/*/")))
+
+
+def test_streams_write_one_folder_per_feed_however_many_polls(spark, sf001, scratch):
+    env = ingest.envelopes(Feed(spark, sf001))
+    ingest.land_backlog(env, f"{scratch}/landing")
+    same(env.drop("landed_at"), ingest.read_envelopes(spark, f"{scratch}/landing").drop("landed_at"))
+    feeds = env.select("feed").distinct().count()
+    assert len(list(Path(f"{scratch}/landing").glob("feed=*/*.json.gz"))) == feeds
+    for _ in range(2):  # the second run finds nothing new
+        stream_ingest.run_ingest_stream(spark, f"{scratch}/landing", f"{scratch}/ingest")
+        publishers.run_snapshot_stream(spark, f"{scratch}/landing", f"{scratch}/snapshots")
+        publishers.run_change_stream(spark, f"{scratch}/landing", f"{scratch}/changes", publishers.BACKLOG)
+    tables = ("ingest/records", "ingest/clean", "ingest/counts", "snapshots/published", "snapshots/log", "changes/log")
+    assert [folders(f"{scratch}/{table}") for table in tables] == [feeds] * len(tables)
+
+
 def test_replayed_ingest_batch_replaces_its_rows(spark, sf001, scratch):
     ingest.land_backlog(ingest.envelopes(Feed(spark, sf001)), f"{scratch}/landing")
     env = ingest.read_envelopes(spark, f"{scratch}/landing")
