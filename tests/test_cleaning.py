@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pumpwatch.operators.cleaning import clean
 from pumpwatch.operators.enrich import join_records
+from pumpwatch.plans.feed import Feed
 
 T1, T2 = "05/06/2025 07:00:00", "06/06/2025 07:00:00"
 LOC = (-32.5, 151.25)
@@ -51,3 +52,10 @@ def test_join_counts_copies_of_a_retried_landing_once(spark):
     rows = {how: sorted(join_records(pr, st, how).select("price", "stationid").collect(), key=str) for how in ("inner", "left")}
     assert [tuple(r) for r in rows["inner"]] == [(2.0, "0"), (2.0, "2")]
     assert [tuple(r) for r in rows["left"]] == [(2.0, "0"), (2.0, "2"), (3.0, None), (4.0, None), (5.0, None)]
+
+
+def test_joined_records_stay_spread_over_small_partitions(spark, sf001):
+    feed = Feed(spark, sf001)
+    records = join_records(feed.landed_prices, feed.landed_stations)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert records.rdd.getNumPartitions() > usual
