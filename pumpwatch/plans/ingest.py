@@ -191,8 +191,9 @@ def split_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations of landed responses with every nested field as a column, as ``location.latitude``."""
-    landed = build_envelopes(spark, data_dir)
-    rows = landed.select("poll_id", "feed", F.posexplode("stations").alias("seq", "station"))
+    out = scratch_path(spark, "flatten_stations")
+    land_backlog(envelopes(Feed(spark, data_dir)), out)
+    rows = read_envelopes(spark, out).select("poll_id", "feed", F.posexplode("stations").alias("seq", "station"))
     return flatten_nested(rows.select("poll_id", "feed", "seq", "station.*"))
 
 
