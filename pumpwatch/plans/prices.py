@@ -16,7 +16,7 @@ from ..functions.timeparse import parse_lastupdated
 from ..operators.cleaning import clean
 from ..operators.latest import keep_last
 from ..operators.running import carry_over_days
-from ..schemas import KEY
+from ..schemas import KEY, OBSERVED_STATION, STATION_COLUMNS
 from ..sinks import staged
 from .feed import Feed
 from .records import usable_records
@@ -24,14 +24,14 @@ from .records import usable_records
 ARRIVAL = ["landed_at", "poll_id", "seq", "station_seq"]
 
 
-def clean_usable_records(feed: Feed) -> DataFrame:
-    """Cleaned inner-joined records of every usable poll (lastupdated stays text)."""
-    return clean(usable_records(feed, "inner"))
+def clean_usable_records(feed: Feed, columns: list[str] = STATION_COLUMNS) -> DataFrame:
+    """Cleaned inner-joined records of every usable poll (lastupdated stays text), with these station ``columns``."""
+    return clean(usable_records(feed, "inner", columns=columns))
 
 
 def current_valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current valid price of each fuel at each station: the last-arrived cleaned record per key."""
-    latest = keep_last(clean_usable_records(Feed(spark, data_dir)), KEY, ARRIVAL)
+    latest = keep_last(clean_usable_records(Feed(spark, data_dir), OBSERVED_STATION), KEY, ARRIVAL)
     return latest.select("stationcode", "fueltype", "brand", "address", "price", "lastupdated", "poll_id")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pumpwatch.operators.cleaning import clean
 from pumpwatch.operators.enrich import join_records
 from pumpwatch.plans.feed import Feed
+from pumpwatch.schemas import OBSERVED_STATION, STATION_COLUMNS
 
 T1, T2 = "05/06/2025 07:00:00", "06/06/2025 07:00:00"
 LOC = (-32.5, 151.25)
@@ -40,6 +41,14 @@ def test_cleaning_keeps_rows_0_and_8(spark):
     assert sorted(r["seq"] for r in out.collect()) == [0, 8]
 
 
+def test_records_without_all_station_columns_are_cleaned_alike(spark, sf001):
+    feed = Feed(spark, sf001)
+    whole, narrow = (clean(join_records(feed.landed_prices, feed.landed_stations, "left", c)) for c in (STATION_COLUMNS, OBSERVED_STATION))
+    assert "name" not in narrow.columns and "whole_station" not in narrow.columns
+    assert narrow.count() > 0
+    assert narrow.exceptAll(whole.select(*narrow.columns)).isEmpty() and whole.select(*narrow.columns).exceptAll(narrow).isEmpty()
+
+
 def test_join_counts_copies_of_a_retried_landing_once(spark):
     prices = [(1, 0, "01", "DL", 2.0, "x"), (1, 1, None, "DL", 3.0, "x"), (1, 2, "9", "DL", 4.0, "x"), (2, 0, "01", "DL", 5.0, "x")]
     stations = [(1, n, "b", str(n), "B", code, "n", "a", (1.0, 2.0), True) for n, code in enumerate(["01", None, "01"])]

@@ -64,6 +64,18 @@ def test_orphan_prices_shuffle_only_what_they_return(spark, sf001):
     assert "lastupdated" not in plan_text(ingest.orphan_prices(spark, sf001))
 
 
+NARROW = [
+    prices.current_valid_prices,
+]
+
+
+@pytest.mark.parametrize("job", NARROW, ids=lambda j: j.__name__)
+def test_only_needed_station_columns_are_shuffled(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    sent = re.findall(r"struct\(station_seq.*", text)
+    assert sent and not any("brandid, brandid#" in struct for struct in sent)
+
+
 def test_record_counts_count_positions(spark, sf001):
     assert plan_text(ingest.record_counts(spark, sf001)).count("ReadSchema: struct<poll_id:bigint,seq:int>") == 2
 
