@@ -67,6 +67,7 @@ def test_orphan_prices_shuffle_only_what_they_return(spark, sf001):
 NARROW = [
     publisher.change_publisher_with_inserts,
     publisher.reconcile_subscriber_with_state,
+    records.rejected_price_rows,
     prices.current_valid_prices,
 ]
 
