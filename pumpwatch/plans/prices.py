@@ -77,7 +77,7 @@ def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and fuel, the valid price changes in arrival order with the price each replaced."""
     last_price = F.max_by("price", F.struct(*ARRIVAL))
-    recs = carry_over_days(clean_usable_records(Feed(spark, data_dir)), KEY, last_price, F.last)
+    recs = carry_over_days(clean_usable_records(Feed(spark, data_dir), OBSERVED_STATION), KEY, last_price, F.last)
     w = Window.partitionBy(*KEY, "day").orderBy(*ARRIVAL)
     return (
         recs.withColumn("prev_price", F.coalesce(F.lag("price").over(w), "carried"))
@@ -92,7 +92,7 @@ def price_spread_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     Each station's last price of a day holds until its next day with a record,
     so only one row per station, fuel and day is kept and carried forward.
     """
-    records = clean_usable_records(Feed(spark, data_dir)).where(F.col("landed_at").isNotNull())
+    records = clean_usable_records(Feed(spark, data_dir), OBSERVED_STATION).where(F.col("landed_at").isNotNull())
     daily = keep_last(records.withColumn("day", F.to_date("landed_at")), [*KEY, "day"], ARRIVAL).select(*KEY, "day", "price")
     daily = staged(daily, "price_spread")
     end = daily.agg(F.date_add(F.max("day"), 1).alias("end")).scalar()
