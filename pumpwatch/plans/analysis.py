@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.values import col_of
 from ..operators.latest import keep_first, keep_last
-from ..schemas import KEY
+from ..schemas import KEY, OBSERVED_STATION
 from ..sinks import staged
 from .feed import Feed
 from .prices import ARRIVAL, clean_usable_records
@@ -29,7 +29,7 @@ def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     within each day, so a station that every feed reports is spread over the
     days; only one row per day is carried from day to day.
     """
-    records = clean_usable_records(Feed(spark, data_dir)).where("landed_at IS NOT NULL").select(*KEY, *ARRIVAL, "price")
+    records = clean_usable_records(Feed(spark, data_dir), OBSERVED_STATION).where("landed_at IS NOT NULL").select(*KEY, *ARRIVAL, "price")
     records = records.withColumn("day", F.to_date("landed_at")).repartition(*KEY, "day")
     records = keep_last(records, [*KEY, "day", "landed_at"], ["poll_id", "seq", "station_seq"])
     in_day = Window.partitionBy(*KEY, "day").orderBy("landed_at")
@@ -63,7 +63,7 @@ def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-arrived cleaned record per station and fuel, with its position."""
-    latest = keep_last(clean_usable_records(Feed(spark, data_dir)), KEY, ARRIVAL)
+    latest = keep_last(clean_usable_records(Feed(spark, data_dir), [*OBSERVED_STATION, "latitude", "longitude"]), KEY, ARRIVAL)
     return latest.select(*KEY, "price", "latitude", "longitude")
 
 

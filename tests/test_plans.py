@@ -69,6 +69,7 @@ NARROW = [
     publisher.reconcile_subscriber_with_state,
     records.rejected_price_rows,
     prices.price_change_history,
+    analysis.cheapest_nearby,
     prices.current_valid_prices,
 ]
 
