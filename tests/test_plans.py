@@ -81,6 +81,12 @@ def test_only_needed_station_columns_are_shuffled(spark, sf001, job):
     assert sent and not any("brandid, brandid#" in struct for struct in sent)
 
 
+def test_changed_rows_are_found_without_station_details(spark, sf001):
+    text = plan_text(publisher.changed_rows(spark, sf001))
+    # A plan lists its last step first.
+    assert text.index("collect_set(_station") < text.index("lag(batch_id")
+
+
 def test_record_counts_count_positions(spark, sf001):
     assert plan_text(ingest.record_counts(spark, sf001)).count("ReadSchema: struct<poll_id:bigint,seq:int>") == 2
 
