@@ -71,6 +71,7 @@ NARROW = [
     prices.price_change_history,
     analysis.cheapest_nearby,
     publisher.state_history,
+    analysis.price_map,
     prices.current_valid_prices,
 ]
 
