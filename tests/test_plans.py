@@ -72,6 +72,7 @@ NARROW = [
     analysis.cheapest_nearby,
     publisher.state_history,
     analysis.price_map,
+    publisher.state_as_of,
     prices.current_valid_prices,
 ]
 
