@@ -73,6 +73,7 @@ NARROW = [
     publisher.state_history,
     analysis.price_map,
     publisher.state_as_of,
+    records.dedup_first_observation_job,
     prices.current_valid_prices,
 ]
 
