@@ -66,11 +66,12 @@ def envelopes(feed: Feed) -> DataFrame:
     size is bounded by what one feed lists.
     """
     station_fields = [f.name for f in STATION.fields]
-    st = feed.stations.groupBy("poll_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", *station_fields))).alias("_st")
+    # Sets leave out the copies of a retried landing, so that rows are shuffled once.
+    st = feed.landed_stations.groupBy("poll_id").agg(
+        F.array_sort(F.collect_set(F.struct("seq", *station_fields))).alias("_st")
     )
-    pr = feed.prices.groupBy("poll_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "stationcode", "fueltype", "price", "lastupdated"))).alias("_pr")
+    pr = feed.landed_prices.groupBy("poll_id").agg(
+        F.array_sort(F.collect_set(F.struct("seq", "stationcode", "fueltype", "price", "lastupdated"))).alias("_pr")
     )
     strip_st = F.transform(F.col("_st"), lambda e: F.struct(*[e[n].alias(n) for n in station_fields]))
     strip_pr = F.transform(

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from pumpwatch.plans import analysis, exports, ingest, messages, prices, publisher, records, state
+from pumpwatch.plans.feed import Feed
 
 
 def plan_text(df) -> str:
@@ -91,6 +92,10 @@ def test_changed_rows_are_found_without_station_details(spark, sf001):
     assert text.index("collect_set(_station") < text.index("lag(batch_id")
 
 
+def test_envelopes_shuffle_each_table_once(spark, sf001):
+    assert plan_text(ingest.envelopes(Feed(spark, sf001))).count("Exchange hashpartitioning(") == 2
+
+
 def test_record_counts_count_positions(spark, sf001):
     assert plan_text(ingest.record_counts(spark, sf001)).count("ReadSchema: struct<poll_id:bigint,seq:int>") == 2
 
