@@ -41,9 +41,15 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     return parsed.withColumns(counts).withColumn("outcome", outcome)
 
 
+def needed_of(classified: DataFrame) -> DataFrame:
+    """What is written of each response: its arrays if it is good, else its text.  Both are large, so no row holds both."""
+    good = F.col("outcome") == "ok"
+    return classified.select(*OUTCOME, "http_status", F.when(~good, F.col("body")).alias("body"), F.when(good, F.col("read")).alias("read"))
+
+
 def response_batch(responses: DataFrame, number: int, out: str) -> None:
     """Write one micro-batch: outcomes, stations and prices of good responses, and the quarantine."""
-    read = classify_responses(responses).persist()
+    read = needed_of(classify_responses(responses)).persist()
     good, poll = read.where("outcome = 'ok'"), ["poll_id", "feed", "batch_id"]
     tables = {
         "outcomes": read.select(*OUTCOME),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pumpwatch.streaming.responses import RESPONSE, read_output, run_response_stream
+from pumpwatch.streaming.responses import RESPONSE, classify_responses, needed_of, read_output, run_response_stream
 
 GOOD = '{"prices": [{"stationcode": "01", "fueltype": "DL", "price": NaN}, {"stationcode": "2", "price": 9.5}], "stations": [{"code": "01", "location": {"latitude": 1.5}}]}'
 CASES = [
@@ -27,3 +27,11 @@ def test_every_response_ends_in_one_place(spark, scratch):
     prices = read_output(spark, scratch, "prices").orderBy("seq").collect()
     assert [(r["poll_id"], r["seq"], r["stationcode"]) for r in prices] == [(0, 0, "01"), (0, 1, "2")] and math.isnan(prices[0]["price"])
     assert [r["location"]["latitude"] for r in read_output(spark, scratch, "stations").collect()] == [1.5]
+
+
+def test_no_response_is_held_as_text_and_as_rows(spark):
+    # Made-up responses, one of them cut short on purpose.
+    good = '{"stations":[{"code":"1"}],"prices":[{"stationcode":"1","fueltype":"E10","price":1.5}]}'
+    landed = spark.createDataFrame([(1, "z", 0, 200, good), (2, "z", 1, 200, good[:20])], RESPONSE)
+    held = needed_of(classify_responses(landed)).orderBy("poll_id").collect()
+    assert [(r.outcome, r.body, r.read is None) for r in held] == [("ok", None, False), ("unreadable", good[:20], True)]
