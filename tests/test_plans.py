@@ -103,3 +103,7 @@ def test_record_counts_count_positions(spark, sf001):
 @pytest.mark.parametrize("job", [analysis.daily_price_bars, exports.export_new_prices, prices.price_spread_by_fuel], ids=lambda j: j.__name__)
 def test_cleaned_records_are_computed_once(spark, sf001, job):
     assert "price_records" not in plan_text(job(spark, sf001))
+
+
+def test_envelopes_sort_their_arrays_without_a_lambda(spark, sf001):
+    assert "array_sort(" not in plan_text(ingest.envelopes(Feed(spark, sf001)))
