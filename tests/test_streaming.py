@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pumpwatch.plans import ingest, messages, prices, publisher, records
 from pumpwatch.plans.feed import Feed
@@ -97,3 +98,10 @@ def test_replayed_ingest_batch_replaces_its_rows(spark, sf001, scratch):
     for number, polls in ((0, "batch_id < 6"), (0, "batch_id < 6"), (1, "batch_id >= 6"), (1, "batch_id >= 6")):
         stream_ingest.ingest_batch(env.where(polls), number, scratch)
     same(records.integrate_polls(spark, sf001).select(*stream_ingest.RECORD_OUT), spark.read.parquet(f"{scratch}/records"))
+
+
+def test_a_few_polls_are_landed_without_collecting_the_others(spark, sf001):
+    feed = Feed(spark, sf001)
+    few = ingest.envelopes(feed, few=F.col("batch_id") <= 3)
+    same(few, ingest.envelopes(feed).where("batch_id <= 3"))
+    assert few._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 2
