@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from pumpwatch.plans import ingest, messages, prices, publisher, records
 from pumpwatch.plans.feed import Feed
+from pumpwatch.schemas import LANDED_ENVELOPE
 from pumpwatch.streaming import ingest as stream_ingest
 from pumpwatch.streaming import publishers, subscriber
+from pumpwatch.streaming.common import written_by
 from tests import bruteforce
 from tests.compare import diff, rows_of_spark
 
@@ -105,3 +107,15 @@ def test_a_few_polls_are_landed_without_collecting_the_others(spark, sf001):
     few = ingest.envelopes(feed, few=F.col("batch_id") <= 3)
     same(few, ingest.envelopes(feed).where("batch_id <= 3"))
     assert few._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 2
+
+
+def test_counts_of_polls_without_clean_records(spark, scratch):
+    # Made-up polls: one whose price has no station, and one without stations.
+    station = ("b", "1", "B", "1", "n", "a", (1.0, 2.0), True)
+    price = ("2", "E10", 1.5, "x")
+    polls = [(1, "full", None, [station], [price], "z", 0), (2, "full", None, [], [price], "z", 1)]
+    stream_ingest.ingest_batch(spark.createDataFrame(polls, LANDED_ENVELOPE), 0, scratch)
+    counts = spark.read.parquet(f"{scratch}/counts").orderBy("poll_id").select(*stream_ingest.COUNT_OUT)
+    assert [tuple(r) for r in counts.collect()] == [(1, "z", 0, 1, 1, 0, 0), (2, "z", 1, 0, 1, 0, 0)]
+    assert written_by(spark, f"{scratch}/clean", "feed", 0).isEmpty()
+    assert written_by(spark, f"{scratch}/records", "feed", 0).count() == 1
