@@ -113,3 +113,7 @@ def test_stations_are_sent_in_station_order(spark, sf001):
     text = plan_text(prices.clean_usable_records(Feed(spark, sf001)))
     # A plan lists its last step first, so this sort runs before the shuffle.
     assert re.search(r"Exchange hashpartitioning\(poll_id.*Union.*Sort \[stationcode", text, re.S)
+
+
+def test_messages_sort_their_records_without_a_lambda(spark, sf001):
+    assert "array_sort(" not in plan_text(publisher.encode_snapshot_batches(spark, sf001))
