@@ -117,3 +117,8 @@ def test_stations_are_sent_in_station_order(spark, sf001):
 
 def test_messages_sort_their_records_without_a_lambda(spark, sf001):
     assert "array_sort(" not in plan_text(publisher.encode_snapshot_batches(spark, sf001))
+
+
+def test_encoded_records_of_a_station_lie_together(spark, sf001):
+    text = plan_text(publisher.encode_change_records(spark, sf001))
+    assert re.search(r"row_number\(\) windowspecdefinition\(stationcode", text)
